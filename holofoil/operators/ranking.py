@@ -4,7 +4,8 @@ A window with no partition clause sorts every row in a single task.
 ``row_number_by`` instead range-partitions the rows on the ordering, sorts
 each range in its own task, counts the rows of every range, and adds the
 running count of the ranges before it.  Only the per-range counts (one row
-per partition) are gathered in one place.
+per partition) are gathered in one place.  The input is checkpointed first,
+so every pass sees the same rows even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holofoil.session import materialize
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _ROW_BITS = 33
 
@@ -32,6 +35,9 @@ def row_number_by(df: DataFrame, order: Sequence, name: str = "rank", partitions
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [_order_col(c) for c in order]
+    # The input is checkpointed so the range sampling, the per-range counts
+    # and the numbering all read the same rows in the same order.
+    df = materialize(df)
     # An explicit partition count keeps adaptive execution from coalescing
     # the ranges, so partition ids stay the same in both uses below.
     ordered = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)

@@ -36,3 +36,95 @@ def refreshed_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def first_prices(spark: SparkSession, root: str) -> DataFrame:
     return live_first_prices(read_table(spark, root, "live_prices"))
+
+
+# Reference SQL (DuckDB) for the shared inputs, used by the tests that
+# compare each job with an independent formulation over the same tables.
+
+def _sql_terms(column: str, terms) -> str:
+    tests = [f"starts_with({column}, '{t[1:]}')" if t.startswith("^") else f"contains({column}, '{t}')"
+             for t in terms]
+    return "(" + " OR ".join(tests) + ")"
+
+
+def _era_sql(column: str) -> str:
+    from holofoil.functions.classify import ERA_RULES, FALLBACK_ERA
+    low = f"lower({column})"
+    whens = " ".join(f"WHEN {_sql_terms(low, terms)} THEN '{label}'" for label, terms in ERA_RULES)
+    return f"CASE WHEN {column} IS NULL THEN '{FALLBACK_ERA}' {whens} ELSE '{FALLBACK_ERA}' END"
+
+
+def _type_sql(name: str, number: str, rarity: str) -> str:
+    from holofoil.functions.classify import SEALED_WORDS
+    def present(c):
+        return f"({c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '')"
+    sealed = _sql_terms(f"COALESCE(lower({name}), 'none')", SEALED_WORDS)
+    return (f"CASE WHEN {present(number)} AND {present(rarity)} THEN 'Single' "
+            f"WHEN {sealed} THEN 'Sealed' ELSE 'Other' END")
+
+
+ERA_OF_SET_NAME_SQL = _era_sql("set_name")
+PRODUCT_TYPE_SQL = _type_sql("name", "number", "rarity")
+
+HISTORY_SQL = """
+history AS (
+  SELECT date, product_id, group_id, finish, market_price, low_price, direct_low_price FROM (
+    SELECT archive_date AS date, product_id, TRY_CAST(group_dir AS BIGINT) AS group_id,
+           COALESCE(sub_type_name, '') AS finish, market_price, low_price, direct_low_price,
+           ROW_NUMBER() OVER (PARTITION BY archive_date, product_id, COALESCE(sub_type_name, '')
+                              ORDER BY landed_at DESC, pos DESC) AS rn
+    FROM price_archive
+    WHERE product_id IS NOT NULL AND regexp_full_match(group_dir, '[0-9]+')
+      AND archive_date BETWEEN DATE '2024-02-08' AND DATE '2025-04-01') t
+  WHERE rn = 1)"""
+
+IMPORTED_CATALOG_SQL = """
+first_docs AS (
+  SELECT f.* FROM product_feed f
+  JOIN (SELECT group_id, MIN(fetched_at) AS fetched_at FROM product_feed
+        WHERE group_id IN (SELECT group_id FROM history) GROUP BY group_id) m
+  USING (group_id, fetched_at)),
+catalog AS (
+  SELECT c.product_id, c.group_id, c.name, COALESCE(g.name, 'Group ' || c.group_id) AS set_name,
+         COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Number')[1].value, '') AS number,
+         COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Rarity')[1].value, '') AS rarity
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY pos DESC, fetched_at DESC, group_id DESC) rn
+        FROM first_docs) c
+  LEFT JOIN card_groups g ON g.group_id = c.group_id
+  WHERE c.rn = 1)"""
+
+NEWEST_LISTING_SQL = """
+newest AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, pos DESC) rn
+                 FROM product_feed) WHERE rn = 1)"""
+
+REFRESHED_CATALOG_SQL = NEWEST_LISTING_SQL + """,
+refreshed AS (
+  SELECT c.product_id, c.group_id, c.name, COALESCE(g.name, 'Group ' || c.group_id) AS set_name,
+         COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Number')[1].value, '') AS number,
+         COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Rarity')[1].value, '') AS rarity,
+         c.fetched_at, c.pos
+  FROM newest c LEFT JOIN card_groups g ON g.group_id = c.group_id)"""
+
+LIVE_FIRST_SQL = """
+live_first AS (
+  SELECT group_id, product_id, COALESCE(sub_type_name, '') AS finish, sub_type_name, market_price, low_price,
+         direct_low_price, listings FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY group_id, product_id ORDER BY pos) rn,
+           COUNT(*) OVER (PARTITION BY group_id, product_id) AS listings
+    FROM live_prices WHERE product_id IS NOT NULL) WHERE rn = 1)"""
+
+DECIMAL_TEXT_SQL = "regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _num(c: str, default: str) -> str:
+    test = DECIMAL_TEXT_SQL.format(c=c)
+    return f"CASE WHEN COALESCE({test}, false) THEN CAST(trim({c}, ' ') AS DOUBLE) ELSE {default} END"
+
+
+COERCED_INVENTORY_SQL = f"""
+coerced AS (
+  SELECT product_key, name, set_name, number, rarity, finish,
+         {_num('qty', '0.0')} AS qty, {_num('sticker_price', '0.0')} AS sticker_price,
+         {_num('market_price', 'NULL')} AS market_price, low_price, group_id, product_id
+  FROM inventory)"""

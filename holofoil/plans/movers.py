@@ -11,7 +11,8 @@ from holofoil.functions.classify import ALL_ERAS, ALL_TYPES
 from holofoil.functions.formatting import money, signed_money, signed_percent
 from holofoil.operators import movers as mv
 from holofoil.operators.ranking import top_k_per_group
-from holofoil.plans.common import imported_catalog, landed_history
+from holofoil.plans.common import HISTORY_SQL, IMPORTED_CATALOG_SQL, imported_catalog, landed_history
+from holofoil.session import materialize
 from holofoil.sources.tables import read_table
 
 CHANGE_COLUMNS = ["old_price", "current_price", "dollar_change", "percent_change"]
@@ -94,9 +95,12 @@ def movers_by_source(spark: SparkSession, root: str) -> DataFrame:
 def movers_sort_modes(spark: SparkSession, root: str) -> DataFrame:
     """Default movers ranked under all four sort modes."""
     history, products = _inputs(spark, root)
-    out = mv.filtered_movers(history, products).select("product_id", "finish", "dollar_change", "percent_change")
+    base = materialize(
+        mv.filtered_movers(history, products).select("product_id", "finish", "dollar_change", "percent_change"))
+    out = base
     for label, column, descending in mv.SORT_MODES:
-        out = mv.rank_movers(out, column, descending, f"rank_{label}")
+        ranked = mv.rank_movers(base, column, descending, f"rank_{label}")
+        out = out.join(ranked.select("product_id", "finish", f"rank_{label}"), ["product_id", "finish"])
     return out
 
 
@@ -174,3 +178,90 @@ def daily_movers(spark: SparkSession, root: str) -> DataFrame:
     kept = changed.filter(mv.price_bounds(params.min_current, params.max_previous) & mv.min_move(params.min_percent))
     classified = mv.attach_catalog(kept, products).filter(mv.in_segments(params.types, params.eras))
     return classified.select("new_date", "old_date", "product_id", "finish", *CHANGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the movers jobs.
+
+def _movers_sql(days="30", price="market_price", max_previous=0.0, all_segments=False, select=None) -> str:
+    from holofoil.functions.classify import DEFAULT_ERAS, DEFAULT_TYPES
+    from holofoil.plans.common import ERA_OF_SET_NAME_SQL, HISTORY_SQL, IMPORTED_CATALOG_SQL, PRODUCT_TYPE_SQL
+    old = ("(SELECT MIN(date) FROM dates)" if days is None else
+           f"COALESCE((SELECT MAX(date) FROM dates WHERE date <= b.new_date - {days}), (SELECT MIN(date) FROM dates))")
+    upper = f" AND old_price <= {max_previous}" if max_previous > 0 else ""
+    segment = "" if all_segments else (
+        " AND product_type IN (" + ", ".join(f"'{t}'" for t in DEFAULT_TYPES) + ")"
+        " AND era IN (" + ", ".join(f"'{e}'" for e in DEFAULT_ERAS) + ")")
+    select = select or ("ROW_NUMBER() OVER (ORDER BY dollar_change DESC, product_id, finish) AS rank, product_id, "
+                        "finish, name, set_name, number, rarity, product_type, era, old_date, new_date, old_price, "
+                        "current_price, dollar_change, percent_change")
+    return f"""WITH {HISTORY_SQL}, {IMPORTED_CATALOG_SQL},
+dates AS (SELECT DISTINCT date FROM history),
+resolved AS (SELECT b.new_date, {old} AS old_date
+             FROM (SELECT MAX(date) AS new_date, COUNT(*) AS n FROM dates) b WHERE b.n >= 2),
+pairs AS (
+  SELECT n.product_id, n.finish, o.{price} AS old_price, n.{price} AS current_price, r.old_date, r.new_date
+  FROM resolved r JOIN history n ON n.date = r.new_date
+  JOIN history o ON o.date = r.old_date AND o.product_id = n.product_id AND o.finish = n.finish),
+changes AS (
+  SELECT *, current_price - old_price AS dollar_change, ((current_price - old_price) / old_price) * 100 AS percent_change
+  FROM pairs WHERE old_price IS NOT NULL AND current_price IS NOT NULL AND old_price > 0 AND current_price >= 10{upper}),
+classified AS (
+  SELECT ch.*, c.name, c.set_name, c.number, c.rarity, {PRODUCT_TYPE_SQL} AS product_type, {ERA_OF_SET_NAME_SQL} AS era
+  FROM changes ch LEFT JOIN catalog c USING (product_id) WHERE abs(percent_change) >= 10),
+kept AS (SELECT * FROM classified WHERE true{segment})
+SELECT {select} FROM kept"""
+
+
+MOVERS_SQL = _movers_sql()
+
+MOVERS_MAX_PREVIOUS_SQL = _movers_sql(max_previous=10.0, select=(
+    "ROW_NUMBER() OVER (ORDER BY dollar_change DESC, product_id, finish) AS rank, product_id, finish, old_price, "
+    "current_price, dollar_change, percent_change"))
+
+MOVERS_ALL_ERAS_SQL = _movers_sql(all_segments=True, select=(
+    "ROW_NUMBER() OVER (ORDER BY dollar_change DESC, product_id, finish) AS rank, product_id, finish, name, "
+    "set_name, product_type, era, old_price, current_price, dollar_change, percent_change"))
+
+MOVERS_SEGMENT_COUNTS_SQL = _movers_sql(all_segments=True, select=(
+    "product_type, era, COUNT(*) AS movers, COUNT(*) FILTER (WHERE dollar_change > 0) AS rises, "
+    "COUNT(*) FILTER (WHERE dollar_change < 0) AS falls")) + " GROUP BY product_type, era"
+
+MOVERS_SORT_MODES_SQL = _movers_sql(select=(
+    "product_id, finish, dollar_change, percent_change, "
+    "ROW_NUMBER() OVER (ORDER BY dollar_change DESC, product_id, finish) AS rank_dollar_gain, "
+    "ROW_NUMBER() OVER (ORDER BY percent_change DESC, product_id, finish) AS rank_percent_gain, "
+    "ROW_NUMBER() OVER (ORDER BY dollar_change ASC, product_id, finish) AS rank_dollar_drop, "
+    "ROW_NUMBER() OVER (ORDER BY percent_change ASC, product_id, finish) AS rank_percent_drop"))
+
+MOVERS_BY_SOURCE_SQL = " UNION ALL ".join(
+    "(" + _movers_sql(price=column, select=(
+        f"'{label}' AS source, product_id, finish, old_price, current_price, dollar_change, percent_change")) + ")"
+    for label, column in mv.SOURCES)
+
+MOVERS_ALL_TIMEFRAMES_SQL = " UNION ALL ".join(
+    "(" + _movers_sql(days=None if days is None else str(days), select=(
+        f"'{label}' AS timeframe, product_id, finish, old_date, new_date, old_price, current_price, dollar_change, "
+        "percent_change")) + ")"
+    for label, days in mv.TIMEFRAMES)
+
+TOP_MOVERS_PER_SET_SQL = "SELECT * FROM (" + _movers_sql(select=(
+    "set_name, CAST(ROW_NUMBER() OVER (PARTITION BY set_name ORDER BY dollar_change DESC, product_id, finish) AS INT)"
+    " AS set_rank, product_id, finish, dollar_change, percent_change")) + ") WHERE set_rank <= 3"
+
+MOVERS_SUMMARY_SQL = """WITH {h}, {c},
+dates AS (SELECT DISTINCT date FROM history)
+SELECT (SELECT COUNT(*) FROM ({m})) AS movers,
+       CASE WHEN COUNT(*) >= 2 THEN MAX(date) END AS new_date,
+       CASE WHEN COUNT(*) >= 2 THEN COALESCE((SELECT MAX(date) FROM dates WHERE date <= (SELECT MAX(date) FROM dates) - 30),
+                                             MIN(date)) END AS old_date,
+       COUNT(*) AS data_points
+FROM dates""".format(h=HISTORY_SQL, c=IMPORTED_CATALOG_SQL, m=MOVERS_SQL)
+
+TRACKED_MOVERS_SQL = """SELECT ROW_NUMBER() OVER (ORDER BY m.dollar_change DESC, m.product_id, m.finish) AS rank,
+       m.product_id, m.finish,
+       EXISTS (SELECT 1 FROM watchlist w WHERE w.product_id = m.product_id AND w.finish = m.finish) AS in_watchlist,
+       EXISTS (SELECT 1 FROM inventory i WHERE i.product_id = m.product_id AND i.finish = m.finish) AS in_inventory,
+       m.old_price, m.current_price, m.dollar_change, m.percent_change
+FROM (""" + MOVERS_SQL + """) m
+WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.product_id = m.product_id AND w.finish = m.finish)
+   OR EXISTS (SELECT 1 FROM inventory i WHERE i.product_id = m.product_id AND i.finish = m.finish)"""

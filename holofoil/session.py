@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/holofoil-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by a reliable checkpoint below ``spark.checkpoint.dir``.
+
+    Used where several passes must see exactly the same rows: the
+    checkpoint is written once and every later pass reads it back.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
