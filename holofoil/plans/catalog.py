@@ -12,7 +12,19 @@ from holofoil.functions.text import attribute, product_key
 from holofoil.operators import catalog as cat
 from holofoil.operators.prices import first_live_rows, live_first_prices as first_prices_of
 from holofoil.operators.search import find_in_group, search, select_groups
-from holofoil.plans.common import first_prices, imported_catalog, landed_history, refreshed_catalog
+from holofoil.plans.common import (
+    ERA_OF_SET_NAME_SQL,
+    HISTORY_SQL,
+    IMPORTED_CATALOG_SQL,
+    LIVE_FIRST_SQL,
+    NEWEST_LISTING_SQL,
+    PRODUCT_TYPE_SQL,
+    REFRESHED_CATALOG_SQL,
+    first_prices,
+    imported_catalog,
+    landed_history,
+    refreshed_catalog,
+)
 from holofoil.sources.tables import read_table
 
 # The group the single-set jobs look at, named exactly as in the groups feed.
@@ -210,3 +222,102 @@ def colliding_product_keys(spark: SparkSession, root: str) -> DataFrame:
         F.max("product_id").alias("max_product_id"),
     )
     return stats.filter(F.col("products") >= 2)
+
+
+# Reference SQL (DuckDB) for the catalog, live-price and search jobs.
+
+CATALOG_IMPORT_SQL = f"WITH {HISTORY_SQL}, {IMPORTED_CATALOG_SQL} SELECT * FROM catalog"
+
+CATALOG_REFRESH_SQL = (f"WITH {REFRESHED_CATALOG_SQL} "
+                       "SELECT product_id, group_id, name, set_name, number, rarity FROM refreshed")
+
+CATALOG_ATTRIBUTES_SQL = f"""WITH {NEWEST_LISTING_SQL},
+pairs AS (SELECT product_id, generate_subscripts(extended_data, 1) AS i, unnest(extended_data) AS e FROM newest)
+SELECT product_id, e.name AS attribute, arg_min(e.value, i) AS value, CAST(COUNT(*) AS INT) AS occurrences
+FROM pairs WHERE e.name IS NOT NULL GROUP BY product_id, e.name"""
+
+CATALOG_SEGMENTS_SQL = (f"WITH {REFRESHED_CATALOG_SQL} SELECT product_id, name, set_name, number, rarity, "
+                        f"{PRODUCT_TYPE_SQL} AS product_type, {ERA_OF_SET_NAME_SQL} AS era FROM refreshed")
+
+GROUP_ERAS_SQL = "SELECT group_id, name, " + ERA_OF_SET_NAME_SQL.replace("set_name", "name") + " AS era FROM card_groups"
+
+UNCATALOGUED_PRODUCTS_SQL = f"""WITH {HISTORY_SQL}
+SELECT product_id, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS history_rows,
+       COUNT(DISTINCT finish) AS finishes
+FROM history WHERE product_id NOT IN (SELECT product_id FROM product_feed) GROUP BY product_id"""
+
+CATALOG_CHANGES_SQL = """WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY fetched_at, pos) AS first_rn,
+         ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, pos DESC) AS last_rn,
+         COUNT(*) OVER (PARTITION BY product_id) AS listings,
+         COALESCE(list_filter(extended_data, lambda e: e.name = 'Number')[1].value, '') AS number,
+         COALESCE(list_filter(extended_data, lambda e: e.name = 'Rarity')[1].value, '') AS rarity
+  FROM product_feed)
+SELECT f.product_id, f.name AS first_name, l.name AS last_name, f.number AS first_number, l.number AS last_number,
+       f.rarity AS first_rarity, l.rarity AS last_rarity, f.listings
+FROM ranked f JOIN ranked l ON f.product_id = l.product_id AND f.first_rn = 1 AND l.last_rn = 1
+WHERE f.name IS DISTINCT FROM l.name OR f.number <> l.number OR f.rarity <> l.rarity"""
+
+LIVE_FIRST_PRICES_SQL = (f"WITH {LIVE_FIRST_SQL} SELECT group_id, product_id, finish, market_price, low_price, "
+                         "direct_low_price, listings FROM live_first")
+
+LIVE_FEED_REJECTS_SQL = ("SELECT group_id, pos, sub_type_name, market_price FROM live_prices "
+                         "WHERE product_id IS NULL")
+
+
+def _search_sql(groups_sql: str, term: str) -> str:
+    return f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL},
+chosen AS ({groups_sql}),
+matches AS (
+  SELECT r.group_id, r.product_id, r.name, ch.name AS set_name, r.number, r.rarity
+  FROM refreshed r JOIN chosen ch ON ch.group_id = r.group_id
+  WHERE '{term}' <> '' AND contains(lower(r.name), lower('{term}')))
+SELECT m.group_id, m.product_id, m.name, m.set_name, m.number, m.rarity, COALESCE(l.finish, '') AS finish,
+       l.market_price, l.low_price,
+       concat_ws(' | ', COALESCE(m.name, ''), COALESCE(m.set_name, ''), COALESCE(m.number, ''),
+                 COALESCE(l.finish, '')) AS product_key
+FROM matches m LEFT JOIN live_first l ON l.group_id = m.group_id AND l.product_id = m.product_id"""
+
+
+SEARCH_CATALOG_SQL = _search_sql("SELECT group_id, name FROM card_groups ORDER BY pos, group_id LIMIT 40", "bit")
+
+SEARCH_BY_SET_SQL = _search_sql("SELECT group_id, name FROM card_groups WHERE contains(lower(name), 'sv')", "ex")
+
+FIND_PRODUCTS_SQL = f"""WITH {NEWEST_LISTING_SQL}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY fetched_at, pos, product_id) AS INT) AS rank, product_id, name FROM (
+  SELECT * FROM newest
+  WHERE group_id IN (SELECT group_id FROM card_groups WHERE name = '{DEFAULT_SET_NAME}')
+    AND contains(lower(name), 'ash')
+  ORDER BY fetched_at, pos, product_id LIMIT 20)"""
+
+_PRICE_LIST_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL}
+SELECT r.group_id, r.product_id, r.name, l.market_price, l.low_price, l.sub_type_name AS sub_type
+FROM refreshed r JOIN live_first l ON l.group_id = r.group_id AND l.product_id = r.product_id"""
+
+EXPORT_ALL_GROUP_PRICES_SQL = _PRICE_LIST_SQL
+
+EXPORT_GROUP_PRICES_SQL = (
+    "SELECT product_id, name, market_price, low_price, sub_type FROM (" + _PRICE_LIST_SQL + ") p "
+    f"WHERE group_id IN (SELECT group_id FROM card_groups WHERE name = '{DEFAULT_SET_NAME}')")
+
+COLLIDING_PRODUCT_KEYS_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL},
+keys AS (
+  SELECT DISTINCT concat_ws(' | ', COALESCE(r.name, ''), COALESCE(g.name, ''), COALESCE(r.number, ''), l.finish)
+         AS product_key, r.product_id
+  FROM refreshed r JOIN card_groups g ON g.group_id = r.group_id
+  JOIN live_first l ON l.group_id = r.group_id AND l.product_id = r.product_id)
+SELECT product_key, COUNT(*) AS products, MIN(product_id) AS min_product_id, MAX(product_id) AS max_product_id
+FROM keys GROUP BY product_key HAVING COUNT(*) >= 2"""
+
+GROUP_COVERAGE_SQL = f"""WITH {HISTORY_SQL}, {REFRESHED_CATALOG_SQL},
+ids AS (SELECT group_id FROM card_groups UNION SELECT group_id FROM product_feed
+        UNION SELECT group_id FROM live_prices UNION SELECT group_id FROM history),
+live AS (SELECT DISTINCT group_id, product_id FROM live_prices WHERE product_id IS NOT NULL)
+SELECT i.group_id,
+       i.group_id IN (SELECT group_id FROM card_groups) AS listed,
+       (SELECT COUNT(DISTINCT product_id) FROM refreshed r WHERE r.group_id = i.group_id) AS catalogued,
+       (SELECT COUNT(*) FROM live l WHERE l.group_id = i.group_id) AS live,
+       (SELECT COUNT(DISTINCT product_id) FROM history h WHERE h.group_id = i.group_id) AS in_history,
+       (SELECT COUNT(*) FROM live l WHERE l.group_id = i.group_id
+          AND l.product_id NOT IN (SELECT product_id FROM product_feed)) AS live_uncatalogued
+FROM ids i WHERE i.group_id IS NOT NULL"""

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from holofoil.operators import ingest as ing
 from holofoil.operators.history import dedup_history, normalize_archive
-from holofoil.plans.common import AS_OF, FIRST_ARCHIVE_DATE, imported_catalog, landed_history
+from holofoil.plans.common import (
+    AS_OF,
+    FIRST_ARCHIVE_DATE,
+    HISTORY_SQL,
+    IMPORTED_CATALOG_SQL,
+    imported_catalog,
+    landed_history,
+)
 from holofoil.schemas import HISTORY_COLUMNS, PRODUCTS
 from holofoil.session import fresh_work_dir
 from holofoil.sources import warehouse
@@ -136,3 +143,53 @@ def replay_daily_imports(spark: SparkSession, root: str) -> DataFrame:
     """Which archive dates a 06:00 daily import from 2024-02-09 through 2025-04-01 would load."""
     schedule = ing.Schedule(first_date=FIRST_ARCHIVE_DATE, first_run=dt.date(2024, 2, 9), last_run=AS_OF)
     return ing.replay_schedule(read_table(spark, root, "price_archive"), schedule)
+
+
+# Reference SQL (DuckDB) for the import and audit jobs.
+
+_VALID_ROWS_SQL = """valid AS (
+  SELECT archive_date, product_id, COALESCE(sub_type_name, '') AS finish, market_price, low_price, direct_low_price,
+         landed_at, pos
+  FROM price_archive WHERE product_id IS NOT NULL AND regexp_full_match(group_dir, '[0-9]+'))"""
+
+IMPORT_HISTORY_SQL = f"WITH {HISTORY_SQL} SELECT * FROM history"
+
+LOAD_COUNTS_SQL = f"""WITH {_VALID_ROWS_SQL}
+SELECT archive_date, COUNT(*) AS rows, COUNT(DISTINCT (product_id, finish)) AS keys FROM valid GROUP BY archive_date"""
+
+WAREHOUSE_STATS_SQL = f"""WITH {HISTORY_SQL}, {IMPORTED_CATALOG_SQL}
+SELECT COUNT(*) AS history_rows, COUNT(DISTINCT date) AS dates, MIN(date) AS first_date, MAX(date) AS last_date,
+       (SELECT COUNT(*) FROM catalog) AS products FROM history"""
+
+ARCHIVE_REJECTS_SQL = """SELECT 'missing_date' AS kind, CAST(d AS DATE) AS archive_date, CAST(NULL AS VARCHAR) AS group_dir,
+       CAST(0 AS BIGINT) AS rows
+FROM range(DATE '2024-02-08', DATE '2025-04-01', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT archive_date FROM price_archive)
+UNION ALL
+SELECT 'bad_folder', archive_date, group_dir, COUNT(*) FROM price_archive
+WHERE NOT COALESCE(regexp_full_match(group_dir, '[0-9]+'), false) GROUP BY archive_date, group_dir
+UNION ALL
+SELECT 'no_product_id', archive_date, group_dir, COUNT(*) FROM price_archive
+WHERE regexp_full_match(group_dir, '[0-9]+') AND product_id IS NULL GROUP BY archive_date, group_dir"""
+
+HISTORY_CONFLICTS_SQL = f"""WITH {_VALID_ROWS_SQL},
+keyed AS (
+  SELECT archive_date AS date, product_id, finish, COUNT(*) AS listed,
+         COUNT(DISTINCT (market_price, low_price, direct_low_price)) AS variants,
+         arg_max_null(market_price, (landed_at, pos)) AS kept_market_price
+  FROM valid GROUP BY archive_date, product_id, finish)
+SELECT * FROM keyed WHERE variants >= 2"""
+
+DUPLICATE_DOCUMENTS_SQL = """SELECT archive_date, group_dir, COUNT(DISTINCT landed_at) AS copies,
+       MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at, COUNT(*) AS rows
+FROM price_archive GROUP BY archive_date, group_dir HAVING COUNT(DISTINCT landed_at) >= 2"""
+
+ARCHIVE_LATENESS_SQL = """SELECT archive_date, MIN(landed_at) AS first_landed_at,
+       CAST(date_diff('day', archive_date, CAST(MIN(landed_at) AS DATE)) AS INT) AS lag_days,
+       date_diff('day', archive_date, CAST(MIN(landed_at) AS DATE)) > 2 AS late,
+       COUNT(DISTINCT group_dir) AS folders
+FROM price_archive GROUP BY archive_date"""
+
+INGEST_STREAM_SQL = IMPORT_HISTORY_SQL
+
+STREAM_LOAD_COUNTS_SQL = "SELECT archive_date, group_dir, COUNT(*) AS rows FROM price_archive GROUP BY ALL"

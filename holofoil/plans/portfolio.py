@@ -9,7 +9,14 @@ from holofoil.functions.formatting import money, signed_money
 from holofoil.operators import inventory as inv
 from holofoil.operators import lists
 from holofoil.operators.movers import with_change
-from holofoil.plans.common import first_prices, landed_history
+from holofoil.plans.common import (
+    COERCED_INVENTORY_SQL,
+    DECIMAL_TEXT_SQL,
+    HISTORY_SQL,
+    LIVE_FIRST_SQL,
+    first_prices,
+    landed_history,
+)
 from holofoil.sources.tables import read_table
 
 REPORT_COLUMNS = ["product_key", "product_id", "finish", "qty", "sticker_price", "market_price", "market_value",
@@ -154,3 +161,117 @@ def tracked_item_series(spark: SparkSession, root: str) -> DataFrame:
     return items.select("product_key", "product_id", "finish").join(history, ["product_id", "finish"]).select(
         "product_key", "product_id", "finish", "date", "market_price", "low_price"
     )
+
+
+# Reference SQL (DuckDB) for the inventory and watchlist jobs.
+
+VALUED_INVENTORY_SQL = COERCED_INVENTORY_SQL + """,
+valued AS (
+  SELECT *, qty * market_price AS market_value, market_price - sticker_price AS sticker_vs_market,
+         (market_price - sticker_price) * qty AS potential_gain,
+         CASE WHEN market_price - sticker_price > 0 THEN 'up' WHEN market_price - sticker_price < 0 THEN 'down'
+              ELSE 'none' END AS direction
+  FROM coerced)"""
+
+REPRICING_REPORT_SQL = f"""WITH {VALUED_INVENTORY_SQL}
+SELECT product_key, product_id, finish, qty, sticker_price, market_price, market_value, sticker_vs_market,
+       potential_gain, direction,
+       CASE WHEN direction = 'up' THEN CAST(ROW_NUMBER() OVER (PARTITION BY direction
+                 ORDER BY potential_gain DESC, product_key, product_id, finish) AS INT)
+            WHEN direction = 'down' THEN CAST(ROW_NUMBER() OVER (PARTITION BY direction
+                 ORDER BY potential_gain ASC, product_key, product_id, finish) AS INT) END AS rank
+FROM valued"""
+
+REPRICING_SUMMARY_SQL = f"""WITH {VALUED_INVENTORY_SQL}
+SELECT COUNT(*) AS items_to_review, COUNT(*) FILTER (WHERE direction = 'up') AS up_items,
+       COUNT(*) FILTER (WHERE direction = 'down') AS down_items,
+       COALESCE(SUM(potential_gain) FILTER (WHERE direction = 'up'), 0.0) AS upside,
+       COALESCE(SUM(potential_gain) FILTER (WHERE direction = 'down'), 0.0) AS downside
+FROM valued"""
+
+PORTFOLIO_SUMMARY_SQL = f"""WITH {VALUED_INVENTORY_SQL}
+SELECT (SELECT COUNT(*) FROM watchlist) AS watchlist_items, COUNT(*) AS inventory_items,
+       COALESCE(SUM(market_value), 0.0) AS inventory_value, COALESCE(SUM(potential_gain), 0.0) AS potential_gain
+FROM valued"""
+
+TOP_OPPORTUNITIES_SQL = f"""WITH {VALUED_INVENTORY_SQL}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY potential_gain DESC NULLS LAST, product_key, product_id, finish) AS INT)
+       AS rank, product_key, product_id, finish, qty, sticker_price, market_price, sticker_vs_market, potential_gain
+FROM valued ORDER BY rank LIMIT 10"""
+
+_MONEY = "COALESCE('$' || format('{{:,.2f}}', {c}), '—')"
+_SIGNED = "COALESCE(CASE WHEN {c} >= 0 THEN '+$' ELSE '-$' END || format('{{:,.2f}}', abs({c})), '—')"
+
+INVENTORY_VIEW_SQL = f"""WITH {VALUED_INVENTORY_SQL}
+SELECT product_id, finish, name, set_name, number, rarity, qty,
+       {_MONEY.format(c='sticker_price')} AS sticker_text, {_MONEY.format(c='market_price')} AS market_text,
+       {_SIGNED.format(c='sticker_vs_market')} AS gain_each_text, {_SIGNED.format(c='potential_gain')} AS total_gain_text
+FROM valued"""
+
+WATCHLIST_VIEW_SQL = f"""SELECT product_id, finish, name, set_name, number, rarity,
+       {_MONEY.format(c='market_price')} AS market_text, {_MONEY.format(c='low_price')} AS low_text FROM watchlist"""
+
+REVALUE_INVENTORY_SQL = f"""WITH {COERCED_INVENTORY_SQL}, {LIVE_FIRST_SQL},
+priced AS (
+  SELECT c.product_id, c.finish, c.qty, c.sticker_price, c.market_price AS saved_market_price,
+         l.market_price AS live_market_price,
+         CASE WHEN l.product_id IS NOT NULL THEN l.market_price ELSE c.market_price END AS market_price
+  FROM coerced c LEFT JOIN live_first l ON l.group_id = c.group_id AND l.product_id = c.product_id)
+SELECT *, qty * market_price AS market_value, (market_price - sticker_price) * qty AS potential_gain FROM priced"""
+
+INVENTORY_BAD_NUMBERS_SQL = " UNION ALL ".join(
+    f"SELECT product_id, finish, '{c}' AS column_name, {c} AS raw, {d} AS replaced_by FROM inventory "
+    f"WHERE NOT COALESCE({DECIMAL_TEXT_SQL.format(c=c)}, false)"
+    for c, d in [("qty", "0.0"), ("sticker_price", "0.0"), ("market_price", "CAST(NULL AS DOUBLE)")])
+
+PORTFOLIO_VALUE_HISTORY_SQL = f"""WITH {HISTORY_SQL}, {COERCED_INVENTORY_SQL},
+dates AS (SELECT DISTINCT date FROM history),
+matched AS (
+  SELECT h.date, c.qty * h.market_price AS v FROM coerced c
+  JOIN history h ON h.product_id = c.product_id AND h.finish = c.finish WHERE h.market_price IS NOT NULL)
+SELECT d.date, COUNT(m.v) AS priced_items, COALESCE(SUM(m.v), 0.0) AS value
+FROM dates d LEFT JOIN matched m ON m.date = d.date GROUP BY d.date"""
+
+WATCHLIST_CHANGES_SQL = f"""WITH {LIVE_FIRST_SQL}
+SELECT w.product_key, w.product_id, w.finish, w.market_price AS saved_price, l.market_price AS live_price,
+       l.product_id IS NOT NULL AS in_live, l.market_price - w.market_price AS dollar_change,
+       CASE WHEN w.market_price <> 0 THEN (l.market_price - w.market_price) / w.market_price * 100 END
+         AS percent_change
+FROM watchlist w LEFT JOIN live_first l ON l.group_id = w.group_id AND l.product_id = w.product_id"""
+
+_LIST_COLS = "product_key, name, set_name, number, rarity, finish, market_price, low_price, group_id, product_id"
+
+UPSERT_WATCHLIST_SQL = f"""WITH picks AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY picked_at DESC, pick_id DESC) rn
+                 FROM list_picks WHERE list_name = 'watchlist') WHERE rn = 1)
+SELECT {_LIST_COLS} FROM watchlist WHERE product_key NOT IN (SELECT product_key FROM picks)
+UNION ALL SELECT {_LIST_COLS} FROM picks"""
+
+UPSERT_INVENTORY_SQL = f"""WITH {COERCED_INVENTORY_SQL},
+picks AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY picked_at DESC, pick_id DESC) rn
+                 FROM list_picks WHERE list_name = 'inventory'
+                   AND NOT COALESCE(qty < 0, false) AND NOT COALESCE(sticker_price < 0, false)) WHERE rn = 1)
+SELECT product_key, name, set_name, number, rarity, finish, qty, sticker_price, market_price, low_price, group_id,
+       product_id FROM coerced WHERE product_key NOT IN (SELECT product_key FROM picks)
+UNION ALL
+SELECT product_key, name, set_name, number, rarity, finish, COALESCE(CAST(qty AS DOUBLE), 1.0),
+       COALESCE(sticker_price, market_price, 0.0), market_price, low_price, group_id, product_id FROM picks"""
+
+TRACKED_ITEMS_SQL = f"""WITH {COERCED_INVENTORY_SQL},
+both_lists AS (
+  SELECT 0 AS list_order, 'watchlist' AS source, {_LIST_COLS} FROM watchlist
+  UNION ALL SELECT 1, 'inventory', {_LIST_COLS} FROM coerced)
+SELECT product_key, source, name, set_name, number, rarity, finish, market_price, low_price, group_id, product_id
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY list_order, product_id, finish) rn
+      FROM both_lists) WHERE rn = 1"""
+
+TRACKED_ITEM_SERIES_SQL = f"""WITH {HISTORY_SQL}, {COERCED_INVENTORY_SQL},
+both_lists AS (
+  SELECT 0 AS list_order, {_LIST_COLS} FROM watchlist
+  UNION ALL SELECT 1, {_LIST_COLS} FROM coerced),
+tracked AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY list_order, product_id, finish) rn
+                 FROM both_lists) WHERE rn = 1)
+SELECT t.product_key, t.product_id, t.finish, h.date, h.market_price, h.low_price
+FROM tracked t JOIN history h ON h.product_id = t.product_id AND h.finish = t.finish"""

@@ -62,3 +62,25 @@ def snapshot_log_changes(spark: SparkSession, root: str) -> DataFrame:
 def market_log_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price change of each product between the two latest market-log dates."""
     return log_changes(read_table(spark, root, "market_log"))
+
+
+# Reference SQL (DuckDB) for the snapshot-log readers.
+
+SNAPSHOT_HISTORY_VIEW_SQL = """SELECT CAST(ROW_NUMBER() OVER (ORDER BY date DESC, product_key, product_id, finish) AS INT)
+       AS rank, date, product_key, name, set_name, number, rarity, finish, market_price, low_price, group_id, product_id
+FROM snapshot_log"""
+
+
+def _log_changes_sql(table: str) -> str:
+    return f"""WITH d AS (SELECT MAX(date) AS new_date FROM {table}),
+o AS (SELECT MAX(date) AS old_date FROM {table} WHERE date < (SELECT new_date FROM d)),
+n AS (SELECT DISTINCT product_id, finish, product_key, market_price FROM {table} WHERE date = (SELECT new_date FROM d)),
+p AS (SELECT DISTINCT product_id, finish, market_price FROM {table} WHERE date = (SELECT old_date FROM o))
+SELECT n.product_id, n.finish, n.product_key, (SELECT old_date FROM o) AS old_date, (SELECT new_date FROM d) AS new_date,
+       p.market_price AS old_price, n.market_price AS new_price, n.market_price - p.market_price AS dollar_change,
+       CASE WHEN p.market_price <> 0 THEN (n.market_price - p.market_price) / p.market_price * 100 END AS percent_change
+FROM n JOIN p ON p.product_id = n.product_id AND p.finish = n.finish"""
+
+
+SNAPSHOT_LOG_CHANGES_SQL = _log_changes_sql("snapshot_log")
+MARKET_LOG_CHANGES_SQL = _log_changes_sql("market_log")
