@@ -11,7 +11,14 @@ from holofoil.functions.classify import ALL_ERAS, ALL_TYPES
 from holofoil.functions.formatting import money, signed_money, signed_percent
 from holofoil.operators import movers as mv
 from holofoil.operators.ranking import top_k_per_group
-from holofoil.plans.common import HISTORY_SQL, IMPORTED_CATALOG_SQL, imported_catalog, landed_history
+from holofoil.plans.common import (
+    ERA_OF_SET_NAME_SQL as _ERA,
+    HISTORY_SQL,
+    IMPORTED_CATALOG_SQL,
+    PRODUCT_TYPE_SQL as _PT,
+    imported_catalog,
+    landed_history,
+)
 from holofoil.session import materialize
 from holofoil.sources.tables import read_table
 
@@ -265,3 +272,41 @@ TRACKED_MOVERS_SQL = """SELECT ROW_NUMBER() OVER (ORDER BY m.dollar_change DESC,
 FROM (""" + MOVERS_SQL + """) m
 WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.product_id = m.product_id AND w.finish = m.finish)
    OR EXISTS (SELECT 1 FROM inventory i WHERE i.product_id = m.product_id AND i.finish = m.finish)"""
+
+PRICE_CHANGE_PAIRS_SQL = f"""WITH {HISTORY_SQL},
+dates AS (SELECT DISTINCT date FROM history),
+resolved AS (SELECT b.new_date, COALESCE((SELECT MAX(date) FROM dates WHERE date <= b.new_date - 30),
+                                         (SELECT MIN(date) FROM dates)) AS old_date
+             FROM (SELECT MAX(date) AS new_date, COUNT(*) AS n FROM dates) b WHERE b.n >= 2)
+SELECT n.product_id, n.finish, o.market_price AS old_price, n.market_price AS current_price,
+       n.market_price - o.market_price AS dollar_change,
+       CASE WHEN o.market_price <> 0 THEN ((n.market_price - o.market_price) / o.market_price) * 100 END
+         AS percent_change
+FROM resolved r JOIN history n ON n.date = r.new_date
+JOIN history o ON o.date = r.old_date AND o.product_id = n.product_id AND o.finish = n.finish"""
+
+COMPARISON_DATES_SQL = f"""WITH {HISTORY_SQL},
+dates AS (SELECT DISTINCT date FROM history),
+b AS (SELECT MAX(date) AS new_date, MIN(date) AS earliest, COUNT(*) AS n FROM dates),
+t(timeframe, days) AS (VALUES ('1 Day', 1), ('7 Days', 7), ('30 Days', 30), ('90 Days', 90), ('1 Year', 365),
+                              ('All Time', NULL))
+SELECT t.timeframe, CAST(t.days AS INT) AS days, b.new_date,
+       CASE WHEN t.days IS NULL THEN b.earliest
+            ELSE COALESCE((SELECT MAX(date) FROM dates WHERE date <= b.new_date - t.days), b.earliest) END AS old_date
+FROM b, t WHERE b.n >= 2"""
+
+DAILY_MOVERS_SQL = f"""WITH {HISTORY_SQL}, {IMPORTED_CATALOG_SQL},
+steps AS (SELECT date AS new_date, LAG(date) OVER (ORDER BY date) AS old_date FROM (SELECT DISTINCT date FROM history)),
+pairs AS (
+  SELECT s.new_date, s.old_date, n.product_id, n.finish, o.market_price AS old_price, n.market_price AS current_price
+  FROM steps s JOIN history n ON n.date = s.new_date
+  JOIN history o ON o.date = s.old_date AND o.product_id = n.product_id AND o.finish = n.finish),
+changes AS (
+  SELECT *, current_price - old_price AS dollar_change, ((current_price - old_price) / old_price) * 100 AS percent_change
+  FROM pairs WHERE old_price IS NOT NULL AND current_price IS NOT NULL AND old_price > 0 AND current_price >= 10),
+classified AS (
+  SELECT ch.*, {_PT} AS product_type, {_ERA} AS era
+  FROM changes ch LEFT JOIN catalog c USING (product_id) WHERE abs(percent_change) >= 10)
+SELECT new_date, old_date, product_id, finish, old_price, current_price, dollar_change, percent_change
+FROM classified WHERE product_type IN ('Single', 'Sealed')
+  AND era IN ('Scarlet & Violet', 'Sword & Shield', 'Sun & Moon', 'XY', 'Black & White', 'DP/HGSS', 'EX Era')"""
