@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +63,18 @@ def run_import(
     stored = warehouse.scan_history(spark, history_path)
     pending = ing.pending_dates(stored, as_of, first_date, backfill=backfill)
     batch_archive = ing.archive_rows_for(archive, pending)
-    batch = dedup_history(normalize_archive(batch_archive), keep_order=True)
     counts = ing.load_counts(batch_archive)
+    # Stage the de-duplicated batch once; the publish, the list of loaded
+    # dates and the catalog step all read the staged files.
+    staging = f"{warehouse_dir}/staging/{uuid.uuid4().hex[:12]}"
+    dedup_history(normalize_archive(batch_archive), keep_order=True).write.parquet(staging)
+    batch = spark.read.schema(warehouse.STORED_HISTORY).parquet(staging)
     loaded = [r["date"] for r in batch.select("date").distinct().orderBy("date").collect()]
     if loaded:
         warehouse.write_history(batch, history_path)
         products = warehouse.scan_products(spark, products_path)
         new_catalog = ing.updated_catalog(feed, groups, products, batch, refresh_catalog)
-        staged = f"{products_path}.staged"
+        staged = f"{staging}-products"
         warehouse.write_table(new_catalog, staged)
         warehouse.write_table(spark.read.schema(PRODUCTS).parquet(staged), products_path)
     history = warehouse.scan_history(spark, history_path)
