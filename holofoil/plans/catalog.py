@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holofoil.functions.classify import era, product_type
@@ -25,6 +25,7 @@ from holofoil.plans.common import (
     landed_history,
     refreshed_catalog,
 )
+from holofoil.sources.csvfiles import write_csv
 from holofoil.sources.tables import read_table
 
 # The group the single-set jobs look at, named exactly as in the groups feed.
@@ -202,6 +203,25 @@ def export_all_group_prices(spark: SparkSession, root: str) -> DataFrame:
     return group_price_list(refreshed_catalog(spark, root), read_table(spark, root, "live_prices"))
 
 
+def write_price_list(prices: DataFrame, path: str) -> int:
+    """Write one set's price list as a single CSV file with a header; return the rows written.
+
+    A single file has a single writer, so the rows of the set meet in one task.
+    """
+    observed = Observation("price_list")
+    counted = prices.observe(observed, F.count(F.lit(1)).alias("rows"))
+    write_csv(counted.coalesce(1), path)
+    return int(observed.get["rows"])
+
+
+def write_price_lists(prices: DataFrame, path: str) -> int:
+    """Write every set's price list, one CSV file with a header per group folder; return the rows written."""
+    observed = Observation("price_lists")
+    counted = prices.observe(observed, F.count(F.lit(1)).alias("rows"))
+    write_csv(counted.repartition("group_id"), path, partition_by=["group_id"])
+    return int(observed.get["rows"])
+
+
 def market_batch_keys(groups: DataFrame, catalog: DataFrame, first_prices: DataFrame) -> DataFrame:
     """Keys a whole-market snapshot would log: catalogued, live-priced products of listed groups."""
     listed = catalog.join(groups.select("group_id", F.col("name").alias("group_name")), "group_id")

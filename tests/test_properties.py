@@ -161,3 +161,17 @@ def test_movers_plan_pushes_dates_and_stays_native(spark):
     # The comparison-date filters sit directly on the archive scan, below the de-duplication.
     optimized = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"archive_date#\d+ = scalar-subquery", optimized)
+
+
+def test_price_list_exports(spark, scratch_dir):
+    from holofoil.plans import catalog as catalog_job
+    root = data_dir("sf0.01")
+    one = catalog_job.export_group_prices(spark, root)
+    assert catalog_job.write_price_list(one, f"{scratch_dir}/one") == one.count()
+    assert len([f for f in os.listdir(f"{scratch_dir}/one") if f.endswith(".csv")]) == 1
+    every = catalog_job.export_all_group_prices(spark, root)
+    assert catalog_job.write_price_lists(every, f"{scratch_dir}/all") == every.count()
+    folders = [d for d in os.listdir(f"{scratch_dir}/all") if d.startswith("group_id=")]
+    assert len(folders) == every.select("group_id").distinct().count()
+    for d in folders:
+        assert len([f for f in os.listdir(f"{scratch_dir}/all/{d}") if f.endswith(".csv")]) == 1
