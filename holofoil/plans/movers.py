@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,26 +75,51 @@ def movers_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movers_all_timeframes(spark: SparkSession, root: str) -> DataFrame:
-    """Default movers for every look-back choice, as one table."""
+    """Default movers for every look-back choice, as one table.
+
+    The six old dates form a six-row table joined to the history once, so
+    the latest date's rows, the catalog join and the classifiers are shared
+    by all timeframes instead of being rebuilt per timeframe.
+    """
     history, products = _inputs(spark, root)
+    params = mv.MoverParams()
     dates = mv.ComparisonDates(history)
-    parts = []
-    for label, days in mv.TIMEFRAMES:
-        found = mv.filtered_movers(history, products, mv.MoverParams(days=days), dates=dates)
-        parts.append(found.select(F.lit(label).alias("timeframe"), "product_id", "finish", "old_date", "new_date",
-                                  *CHANGE_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+    choices = spark.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(label).alias("timeframe"), dates.old_date(days).alias("old_date"))
+        for label, days in mv.TIMEFRAMES])).alias("t")).select("t.*")
+    new_side = history.filter(dates.enough() & (F.col("date") == dates.latest)).select(
+        "product_id", "finish", F.col("market_price").alias("current_price"))
+    old_side = history.join(F.broadcast(choices), history["date"] == choices["old_date"]).select(
+        "timeframe", "old_date", "product_id", "finish", F.col("market_price").alias("old_price"))
+    pairs = mv.with_change(new_side.join(old_side, ["product_id", "finish"]), "old_price", "current_price")
+    kept = pairs.filter(mv.price_bounds(params.min_current, params.max_previous) & mv.min_move(params.min_percent))
+    classified = mv.attach_catalog(kept, products).filter(mv.in_segments(params.types, params.eras))
+    return classified.select("timeframe", "product_id", "finish", "old_date", dates.latest.alias("new_date"),
+                             *CHANGE_COLUMNS)
 
 
 def movers_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """Default movers measured on market, low and direct-low price."""
+    """Default movers measured on market, low and direct-low price.
+
+    The two dates are paired once with all three prices; each source then
+    applies the tests to its own column only.
+    """
     history, products = _inputs(spark, root)
+    params = mv.MoverParams()
     dates = mv.ComparisonDates(history)
-    parts = []
-    for label, column in mv.SOURCES:
-        found = mv.filtered_movers(history, products, mv.MoverParams(price_column=column), dates=dates)
-        parts.append(found.select(F.lit(label).alias("source"), "product_id", "finish", *CHANGE_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+    old, new = dates.old_date(params.days), dates.latest
+    both = history.filter(dates.enough() & ((F.col("date") == old) | (F.col("date") == new)))
+    columns = [c for _, c in mv.SOURCES]
+    new_side = both.filter(F.col("date") == new).select("product_id", "finish", *[F.col(c).alias("n_" + c) for c in columns])
+    old_side = both.filter(F.col("date") == old).select("product_id", "finish", *[F.col(c).alias("o_" + c) for c in columns])
+    paired = new_side.join(old_side, ["product_id", "finish"])
+    per_source = paired.select("product_id", "finish", F.explode(F.array(*[
+        F.struct(F.lit(label).alias("source"), F.col("o_" + c).alias("old_price"), F.col("n_" + c).alias("current_price"))
+        for label, c in mv.SOURCES])).alias("s")).select("product_id", "finish", "s.*")
+    changed = mv.with_change(per_source, "old_price", "current_price")
+    kept = changed.filter(mv.price_bounds(params.min_current, params.max_previous) & mv.min_move(params.min_percent))
+    classified = mv.attach_catalog(kept, products).filter(mv.in_segments(params.types, params.eras))
+    return classified.select("source", "product_id", "finish", *CHANGE_COLUMNS)
 
 
 def movers_sort_modes(spark: SparkSession, root: str) -> DataFrame:
