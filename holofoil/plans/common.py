@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holofoil.operators.catalog import catalog_import, catalog_refresh
-from holofoil.operators.history import build_history
+from holofoil.operators.dedup import latest_per_key
+from holofoil.operators.history import HISTORY_KEY, ORDER_COLUMNS, build_history, normalize_archive
 from holofoil.operators.prices import live_first_prices
 from holofoil.sources.tables import read_table
 
@@ -22,11 +24,24 @@ def landed_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return build_history(read_table(spark, root, "price_archive"), FIRST_ARCHIVE_DATE, as_of)
 
 
+def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Group ids that own at least one history row.
+
+    The winner of each history key is picked over a narrow struct
+    (landed_at, pos, group_id): the same rule as the full history, but
+    without carrying prices through the shuffle.
+    """
+    archive = read_table(spark, root, "price_archive")
+    archive = archive.filter((F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE)) & (F.col("archive_date") <= F.lit(as_of)))
+    rows = normalize_archive(archive).select(*HISTORY_KEY, *ORDER_COLUMNS, "group_id")
+    return latest_per_key(rows, HISTORY_KEY, ORDER_COLUMNS, ["group_id"]).select("group_id")
+
+
 def imported_catalog(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
     """The products table the importer builds for the groups its history saw."""
-    if history is None:
-        history = landed_history(spark, root)
-    return catalog_import(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"), history)
+    groups_seen = history_groups(spark, root) if history is None else history
+    return catalog_import(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"),
+                          groups_seen)
 
 
 def refreshed_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -23,9 +23,15 @@ from holofoil.sources.tables import read_table
 CHANGE_COLUMNS = ["old_price", "current_price", "dollar_change", "percent_change"]
 
 
-def _inputs(spark, root):
+def _inputs(spark, root, share_history: bool = False):
+    """History and the importer's catalog.
+
+    Jobs that scan the whole history anyway pass ``share_history`` so the
+    catalog reads its group ids from the same de-duplication; jobs that only
+    read two dates let the catalog use a narrower pass of its own.
+    """
     history = landed_history(spark, root)
-    return history, imported_catalog(spark, root, history)
+    return history, imported_catalog(spark, root, history if share_history else None)
 
 
 def movers(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +87,7 @@ def movers_all_timeframes(spark: SparkSession, root: str) -> DataFrame:
     the latest date's rows, the catalog join and the classifiers are shared
     by all timeframes instead of being rebuilt per timeframe.
     """
-    history, products = _inputs(spark, root)
+    history, products = _inputs(spark, root, share_history=True)
     params = mv.MoverParams()
     dates = mv.ComparisonDates(history)
     choices = spark.range(1).select(F.explode(F.array(*[
@@ -191,7 +197,7 @@ def top_movers_per_set(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_movers(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day movers: every stored date against the stored date before it."""
-    history, products = _inputs(spark, root)
+    history, products = _inputs(spark, root, share_history=True)
     params = mv.MoverParams()
     dates = history.select("date").distinct()
     # One row per stored day: its size follows the calendar span, not the data.
