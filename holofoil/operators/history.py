@@ -21,7 +21,7 @@ PRICE_COLUMNS = ["market_price", "low_price", "direct_low_price"]
 # the same winner rule, whatever the batch boundaries.
 ORDER_COLUMNS = ["landed_at", "pos"]
 
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def is_numeric_folder(group_dir) -> Column:

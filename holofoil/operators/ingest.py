@@ -40,12 +40,17 @@ def pending_dates(history: DataFrame, as_of: dt.date, first_date: dt.date, backf
     else:
         start = F.coalesce(F.date_add(high_water_mark(history), 1), F.lit(first_date))
     days = spark.range(1).select(F.explode(day_range(start, F.lit(as_of))).alias("date"))
-    return days.join(history.select("date").distinct(), "date", "left_anti")
+    return days.join(history.select("date").distinct(), "date", "left_anti").orderBy("date")
 
 
 def archive_rows_for(archive: DataFrame, dates: DataFrame) -> DataFrame:
-    """Archive rows of the given days (a calendar-sized list, broadcast)."""
-    return archive.join(F.broadcast(dates.select(F.col("date").alias("archive_date"))), "archive_date", "left_semi")
+    """Archive rows of the given days.
+
+    The days are a calendar-sized list, so they are fetched first and reach
+    the scan as literals, which skips the files and row groups of other days.
+    """
+    days = [row["date"] for row in dates.select("date").collect()]
+    return archive.filter(F.col("archive_date").isin(days) if days else F.lit(False))
 
 
 def load_counts(archive: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Comparison dates are global and measured from the latest stored date: the
 old date is the latest stored date on or before ``latest - days``, else the
-earliest stored date.  The dates are resolved as scalar subqueries over the
-distinct history dates, so the whole computation is one plan and the date
-filters reach the scan (or prune date partitions of a stored history).
+earliest stored date.  The dates are resolved first, in one small pass, and
+reach the scan as literals (or prune date partitions of a stored history).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -57,23 +57,32 @@ class MoverParams:
 
 
 class ComparisonDates:
-    """Scalar columns for the latest date, a look-back date and the date count."""
+    """The latest stored date, look-back dates and the date count, as literal columns.
 
-    def __init__(self, history: DataFrame):
-        self.dates = history.select("date").distinct()
-        self.latest = self.dates.select(F.max("date")).scalar()
-        self.earliest = self.dates.select(F.min("date")).scalar()
-        self.count = self.dates.select(F.count(F.lit(1))).scalar()
+    ``dated`` is any table with one or more rows per stored ``date``.  Its
+    distinct dates, one per calendar day, are read once; later scans then
+    filter by literals, which prune files and date partitions.
+    """
+
+    def __init__(self, dated: DataFrame):
+        self.stored = sorted(r["date"] for r in dated.select("date").distinct().collect())
+        self.latest = self._lit(self.stored[-1] if self.stored else None)
+        self.count = F.lit(len(self.stored))
+
+    @staticmethod
+    def _lit(day) -> Column:
+        return F.lit(day).cast("date")
 
     def old_date(self, days: int | None) -> Column:
-        if days is None:
-            return self.earliest
-        on_or_before = F.max(F.when(F.col("date") <= F.date_sub(self.latest, days), F.col("date")))
-        return self.dates.select(F.coalesce(on_or_before, F.min("date"))).scalar()
+        """The latest date at least ``days`` before the latest one, else the earliest."""
+        if not self.stored:
+            return self._lit(None)
+        limit = self.stored[0] if days is None else self.stored[-1] - dt.timedelta(days=days)
+        return self._lit(max((d for d in self.stored if d <= limit), default=self.stored[0]))
 
     def enough(self) -> Column:
         """True when at least two dates are stored."""
-        return self.count >= 2
+        return F.lit(len(self.stored) >= 2)
 
 
 def comparison_dates(history: DataFrame) -> DataFrame:
@@ -183,9 +192,10 @@ def rank_movers(df: DataFrame, column: str = "dollar_change", descending: bool =
     return row_number_by(df, [c, F.col("product_id").asc(), F.col("finish").asc()], name)
 
 
-def movers(history: DataFrame, products: DataFrame, params: MoverParams = MoverParams()) -> DataFrame:
+def movers(history: DataFrame, products: DataFrame, params: MoverParams = MoverParams(),
+           dates: ComparisonDates | None = None) -> DataFrame:
     """Ranked movers: rank 1 is the largest dollar change."""
-    return rank_movers(filtered_movers(history, products, params))
+    return rank_movers(filtered_movers(history, products, params, dates))
 
 
 MOVER_COLUMNS = [

@@ -4,7 +4,7 @@ A window with no partition clause sorts every row in a single task.
 ``row_number_by`` instead range-partitions the rows on the ordering, sorts
 each range in its own task, counts the rows of every range, and adds the
 running count of the ranges before it.  Only the per-range counts (one row
-per partition) are gathered in one place.  The input is checkpointed first,
+per partition) are gathered in one place.  The sorted ranges are checkpointed,
 so every pass sees the same rows even if an executor is lost in between.
 """
 
@@ -35,16 +35,15 @@ def row_number_by(df: DataFrame, order: Sequence, name: str = "rank", partitions
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [_order_col(c) for c in order]
-    # The input is checkpointed so the range sampling, the per-range counts
-    # and the numbering all read the same rows in the same order.
-    df = materialize(df)
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the ranges, so partition ids stay the same in both uses below.
-    ordered = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("__part"),
-        F.monotonically_increasing_id().alias("__mono"),
+    # Range limits come from a sample, so a second pass could deal the rows
+    # differently.  The dealt and sorted rows are therefore checkpointed with
+    # their tags, and both the counts and the numbers come from that one copy.
+    tagged = materialize(
+        df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs).select(
+            "*",
+            F.spark_partition_id().alias("__part"),
+            F.monotonically_increasing_id().alias("__mono"),
+        )
     )
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(

@@ -129,6 +129,9 @@ def group_coverage(spark: SparkSession, root: str) -> DataFrame:
 
     parts = [
         part(groups.select("group_id"), "listed", F.lit(1).cast("long")),
+        # Groups known only from rows that count nowhere still get their row.
+        *[part(ids.select("group_id").distinct(), "live_uncatalogued", F.lit(0).cast("long"))
+          for ids in (read_table(spark, root, "live_prices"), feed)],
         part(catalogued.groupBy("group_id").agg(F.countDistinct("product_id").alias("n")), "catalogued", F.col("n")),
         part(live_pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")), "live", F.col("n")),
         part(history.select("group_id", "product_id").distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("n")),
@@ -172,8 +175,11 @@ def _named_group(spark, root, set_name):
 
 def find_products(spark: SparkSession, root: str, set_name: str = DEFAULT_SET_NAME, term: str = "ash") -> DataFrame:
     """Name and id of the first twenty products of one set whose name contains a term."""
-    newest = cat.newest_listings(read_table(spark, root, "product_feed"))
-    in_group = newest.join(_named_group(spark, root, set_name), "group_id", "left_semi")
+    feed, group = read_table(spark, root, "product_feed"), _named_group(spark, root, set_name)
+    # Only products ever listed in the set can have their newest listing there.
+    ever = feed.join(group, "group_id", "left_semi").select("product_id").distinct()
+    newest = cat.newest_listings(feed.join(ever, "product_id", "left_semi"))
+    in_group = newest.join(group, "group_id", "left_semi")
     top = find_in_group(in_group, term, 20)
     # At most twenty rows reach this window.
     w = Window.orderBy("fetched_at", "pos", "product_id")
@@ -210,7 +216,7 @@ def write_price_list(prices: DataFrame, path: str) -> int:
     """
     observed = Observation("price_list")
     counted = prices.observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_csv(counted.coalesce(1), path)
+    write_csv(counted.repartition(1), path)
     return int(observed.get["rows"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holofoil.operators.catalog import catalog_import, catalog_refresh
 from holofoil.operators.dedup import latest_per_key
-from holofoil.operators.history import HISTORY_KEY, ORDER_COLUMNS, build_history, normalize_archive
+from holofoil.operators.history import HISTORY_KEY, ORDER_COLUMNS, build_history, is_valid_archive_row, normalize_archive
 from holofoil.operators.prices import live_first_prices
 from holofoil.sources.tables import read_table
 
@@ -24,6 +24,13 @@ def landed_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return build_history(read_table(spark, root, "price_archive"), FIRST_ARCHIVE_DATE, as_of)
 
 
+def landed_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The dates that the history through ``as_of`` has rows for, without building it."""
+    archive = read_table(spark, root, "price_archive").filter(is_valid_archive_row())
+    return (archive.filter((F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE)) & (F.col("archive_date") <= F.lit(as_of)))
+            .select(F.col("archive_date").alias("date")).distinct())
+
+
 def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Group ids that own at least one history row.
 
@@ -37,9 +44,10 @@ def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return latest_per_key(rows, HISTORY_KEY, ORDER_COLUMNS, ["group_id"]).select("group_id")
 
 
-def imported_catalog(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+def imported_catalog(spark: SparkSession, root: str, history: DataFrame | None = None,
+                     as_of: dt.date = AS_OF) -> DataFrame:
     """The products table the importer builds for the groups its history saw."""
-    groups_seen = history_groups(spark, root) if history is None else history
+    groups_seen = history_groups(spark, root, as_of) if history is None else history
     return catalog_import(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"),
                           groups_seen)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,53 +12,74 @@ from holofoil.functions.formatting import money, signed_money, signed_percent
 from holofoil.operators import movers as mv
 from holofoil.operators.ranking import top_k_per_group
 from holofoil.plans.common import (
+    AS_OF,
     ERA_OF_SET_NAME_SQL as _ERA,
     HISTORY_SQL,
     IMPORTED_CATALOG_SQL,
     PRODUCT_TYPE_SQL as _PT,
     imported_catalog,
+    landed_dates,
     landed_history,
 )
-from holofoil.session import materialize
+from holofoil.plans.ingest import run_import
+from holofoil.session import fresh_work_dir, materialize
+from holofoil.sources import warehouse
 from holofoil.sources.tables import read_table
 
 CHANGE_COLUMNS = ["old_price", "current_price", "dollar_change", "percent_change"]
 
 
-def _inputs(spark, root, share_history: bool = False):
+def _inputs(spark, root, as_of, share_history: bool = False):
     """History and the importer's catalog.
 
     Jobs that scan the whole history anyway pass ``share_history`` so the
     catalog reads its group ids from the same de-duplication; jobs that only
     read two dates let the catalog use a narrower pass of its own.
     """
-    history = landed_history(spark, root)
-    return history, imported_catalog(spark, root, history if share_history else None)
+    history = landed_history(spark, root, as_of)
+    return history, imported_catalog(spark, root, history if share_history else None, as_of)
+
 
+def _dates(spark, root, as_of) -> mv.ComparisonDates:
+    """Comparison dates from a pass over the archive's dates alone."""
+    return mv.ComparisonDates(landed_dates(spark, root, as_of))
 
-def movers(spark: SparkSession, root: str) -> DataFrame:
+
+def movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers: 30-day market-price changes of at least 10% on cards worth $10+."""
-    history, products = _inputs(spark, root)
-    return mv.movers(history, products).select(*mv.MOVER_COLUMNS)
+    history, products = _inputs(spark, root, as_of)
+    return mv.movers(history, products, dates=_dates(spark, root, as_of)).select(*mv.MOVER_COLUMNS)
+
+
+def movers_from_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Default movers over the stored history and products table, which an import writes first.
+
+    The two compared dates reach the stored history as literals, so only their
+    partitions are read.
+    """
+    archive, feed, groups = (read_table(spark, root, t) for t in ("price_archive", "product_feed", "card_groups"))
+    stored = run_import(spark, archive, feed, groups, fresh_work_dir(spark, "warehouse"), as_of)
+    history = warehouse.scan_history(spark, stored.history_path)
+    return mv.movers(history, warehouse.scan_products(spark, stored.products_path)).select(*mv.MOVER_COLUMNS)
 
 
-def price_change_pairs(spark: SparkSession, root: str) -> DataFrame:
+def price_change_pairs(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every product and finish priced on both default comparison dates, unfiltered."""
-    history = landed_history(spark, root)
-    dates = mv.ComparisonDates(history)
+    history = landed_history(spark, root, as_of)
+    dates = _dates(spark, root, as_of)
     pairs = mv.pair_prices(history, dates.old_date(30), dates.latest, enough=dates.enough())
     return pairs.select("product_id", "finish", *CHANGE_COLUMNS)
 
 
-def comparison_dates(spark: SparkSession, root: str) -> DataFrame:
+def comparison_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The stored date each look-back choice compares against."""
-    return mv.comparison_dates(landed_history(spark, root))
+    return mv.comparison_dates(landed_dates(spark, root, as_of))
 
 
-def movers_summary(spark: SparkSession, root: str) -> DataFrame:
+def movers_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Mover count, the two compared dates and the number of stored dates."""
-    history, products = _inputs(spark, root)
-    dates = mv.ComparisonDates(history)
+    history, products = _inputs(spark, root, as_of)
+    dates = _dates(spark, root, as_of)
     found = mv.filtered_movers(history, products, dates=dates)
     counted = found.agg(F.count(F.lit(1)).alias("movers"))
     enough = dates.enough()
@@ -68,9 +91,9 @@ def movers_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def movers_report(spark: SparkSession, root: str) -> DataFrame:
+def movers_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers with prices and changes formatted for display."""
-    out = movers(spark, root)
+    out = movers(spark, root, as_of)
     return out.select(
         "rank", "product_id", "finish", "name", "set_name", "number", "rarity", "product_type", "era",
         money("old_price").alias("old_price_text"),
@@ -80,16 +103,16 @@ def movers_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def movers_all_timeframes(spark: SparkSession, root: str) -> DataFrame:
+def movers_all_timeframes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers for every look-back choice, as one table.
 
     The six old dates form a six-row table joined to the history once, so
     the latest date's rows, the catalog join and the classifiers are shared
     by all timeframes instead of being rebuilt per timeframe.
     """
-    history, products = _inputs(spark, root, share_history=True)
+    history, products = _inputs(spark, root, as_of, share_history=True)
     params = mv.MoverParams()
-    dates = mv.ComparisonDates(history)
+    dates = _dates(spark, root, as_of)
     choices = spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("timeframe"), dates.old_date(days).alias("old_date"))
         for label, days in mv.TIMEFRAMES])).alias("t")).select("t.*")
@@ -104,15 +127,15 @@ def movers_all_timeframes(spark: SparkSession, root: str) -> DataFrame:
                              *CHANGE_COLUMNS)
 
 
-def movers_by_source(spark: SparkSession, root: str) -> DataFrame:
+def movers_by_source(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers measured on market, low and direct-low price.
 
     The two dates are paired once with all three prices; each source then
     applies the tests to its own column only.
     """
-    history, products = _inputs(spark, root)
+    history, products = _inputs(spark, root, as_of)
     params = mv.MoverParams()
-    dates = mv.ComparisonDates(history)
+    dates = _dates(spark, root, as_of)
     old, new = dates.old_date(params.days), dates.latest
     both = history.filter(dates.enough() & ((F.col("date") == old) | (F.col("date") == new)))
     columns = [c for _, c in mv.SOURCES]
@@ -128,11 +151,12 @@ def movers_by_source(spark: SparkSession, root: str) -> DataFrame:
     return classified.select("source", "product_id", "finish", *CHANGE_COLUMNS)
 
 
-def movers_sort_modes(spark: SparkSession, root: str) -> DataFrame:
+def movers_sort_modes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers ranked under all four sort modes."""
-    history, products = _inputs(spark, root)
+    history, products = _inputs(spark, root, as_of)
     base = materialize(
-        mv.filtered_movers(history, products).select("product_id", "finish", "dollar_change", "percent_change"))
+        mv.filtered_movers(history, products, dates=_dates(spark, root, as_of)).select(
+            "product_id", "finish", "dollar_change", "percent_change"))
     out = base
     for label, column, descending in mv.SORT_MODES:
         ranked = mv.rank_movers(base, column, descending, f"rank_{label}")
@@ -140,29 +164,29 @@ def movers_sort_modes(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def movers_max_previous(spark: SparkSession, root: str) -> DataFrame:
+def movers_max_previous(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers whose old price was at most $10: cards that crossed the $10 line."""
-    history, products = _inputs(spark, root)
-    ranked = mv.movers(history, products, mv.MoverParams(max_previous=10.0))
+    history, products = _inputs(spark, root, as_of)
+    ranked = mv.movers(history, products, mv.MoverParams(max_previous=10.0), _dates(spark, root, as_of))
     return ranked.select("rank", "product_id", "finish", *CHANGE_COLUMNS)
 
 
-def all_eras_movers(history: DataFrame, products: DataFrame) -> DataFrame:
-    return mv.movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS))
+def all_eras_movers(history: DataFrame, products: DataFrame, dates: mv.ComparisonDates | None = None) -> DataFrame:
+    return mv.movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS), dates)
 
 
-def movers_all_eras(spark: SparkSession, root: str) -> DataFrame:
+def movers_all_eras(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers with every product type and era allowed."""
-    history, products = _inputs(spark, root)
-    return all_eras_movers(history, products).select(
+    history, products = _inputs(spark, root, as_of)
+    return all_eras_movers(history, products, _dates(spark, root, as_of)).select(
         "rank", "product_id", "finish", "name", "set_name", "product_type", "era", *CHANGE_COLUMNS
     )
 
 
-def movers_segment_counts(spark: SparkSession, root: str) -> DataFrame:
+def movers_segment_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How many movers of each product type and era rose and fell."""
-    history, products = _inputs(spark, root)
-    found = mv.filtered_movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS))
+    history, products = _inputs(spark, root, as_of)
+    found = mv.filtered_movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS), _dates(spark, root, as_of))
     return found.groupBy("product_type", "era").agg(
         F.count(F.lit(1)).alias("movers"),
         F.count(F.when(F.col("dollar_change") > 0, 1)).alias("rises"),
@@ -170,34 +194,34 @@ def movers_segment_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def tracked_movers(spark: SparkSession, root: str) -> DataFrame:
+def tracked_movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default movers among the products and finishes the collector watches or holds."""
-    history, products = _inputs(spark, root)
+    history, products = _inputs(spark, root, as_of)
     watch = read_table(spark, root, "watchlist").select(
         "product_id", "finish", F.lit(True).alias("w"), F.lit(False).alias("i"))
     held = read_table(spark, root, "inventory").select(
         "product_id", "finish", F.lit(False).alias("w"), F.lit(True).alias("i"))
     flags = watch.unionByName(held).groupBy("product_id", "finish").agg(
         F.max("w").alias("in_watchlist"), F.max("i").alias("in_inventory"))
-    found = mv.filtered_movers(history, products).join(flags, ["product_id", "finish"])
+    found = mv.filtered_movers(history, products, dates=_dates(spark, root, as_of)).join(flags, ["product_id", "finish"])
     return mv.rank_movers(found).select(
         "rank", "product_id", "finish", "in_watchlist", "in_inventory", *CHANGE_COLUMNS
     )
 
 
-def top_movers_per_set(spark: SparkSession, root: str) -> DataFrame:
+def top_movers_per_set(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The three biggest dollar gainers of every set among the default movers."""
-    history, products = _inputs(spark, root)
-    found = mv.filtered_movers(history, products)
+    history, products = _inputs(spark, root, as_of)
+    found = mv.filtered_movers(history, products, dates=_dates(spark, root, as_of))
     order = [F.col("dollar_change").desc_nulls_last(), F.col("product_id").asc(), F.col("finish").asc()]
     top = top_k_per_group(found, ["set_name"], order, 3, "set_rank")
     return top.select("set_name", F.col("set_rank").cast("int"), "product_id", "finish",
                       "dollar_change", "percent_change")
 
 
-def daily_movers(spark: SparkSession, root: str) -> DataFrame:
+def daily_movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Day-over-day movers: every stored date against the stored date before it."""
-    history, products = _inputs(spark, root, share_history=True)
+    history, products = _inputs(spark, root, as_of, share_history=True)
     params = mv.MoverParams()
     dates = history.select("date").distinct()
     # One row per stored day: its size follows the calendar span, not the data.

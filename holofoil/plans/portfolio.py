@@ -17,6 +17,8 @@ from holofoil.plans.common import (
     first_prices,
     landed_history,
 )
+from holofoil.session import fresh_work_dir
+from holofoil.sources.csvfiles import scan_csv, write_csv
 from holofoil.sources.tables import read_table
 
 REPORT_COLUMNS = ["product_key", "product_id", "finish", "qty", "sticker_price", "market_price", "market_value",
@@ -27,6 +29,11 @@ def _report(spark, root) -> DataFrame:
     return inv.repricing_report(read_table(spark, root, "inventory"))
 
 
+def _valued(spark, root) -> DataFrame:
+    """The valued inventory with its repricing direction, unranked."""
+    return inv.reprice_direction(inv.value_inventory(inv.coerce_inventory(read_table(spark, root, "inventory"))))
+
+
 def repricing_report(spark: SparkSession, root: str) -> DataFrame:
     """Inventory valued at saved market prices, split into reprice-up and reprice-down lists."""
     return _report(spark, root).select(*REPORT_COLUMNS)
@@ -34,7 +41,7 @@ def repricing_report(spark: SparkSession, root: str) -> DataFrame:
 
 def repricing_summary(spark: SparkSession, root: str) -> DataFrame:
     """Items to review and the upside and downside of repricing."""
-    report = _report(spark, root)
+    report = _valued(spark, root)
     gain = F.col("potential_gain")
     return report.agg(
         F.count(F.lit(1)).alias("items_to_review"),
@@ -58,7 +65,7 @@ def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_opportunities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The inventory items with the largest potential gain from repricing to market."""
-    report = _report(spark, root)
+    report = _valued(spark, root)
     order = [F.col("potential_gain").desc_nulls_last(), "product_key", "product_id", "finish"]
     top = report.orderBy(*order).limit(k)
     # At most k rows reach this window.
@@ -69,7 +76,7 @@ def top_opportunities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def inventory_view(spark: SparkSession, root: str) -> DataFrame:
     """The inventory as displayed, money as text."""
-    report = _report(spark, root)
+    report = _valued(spark, root)
     return report.select(
         "product_id", "finish", "name", "set_name", "number", "rarity", "qty",
         money("sticker_price").alias("sticker_text"),
@@ -120,6 +127,14 @@ def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def inventory_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the inventory as CSV with a header and return the rows read back from it."""
+    inventory = read_table(spark, root, "inventory")
+    path = f"{fresh_work_dir(spark, 'inventory-export')}/inventory"
+    write_csv(inventory, path)
+    return scan_csv(spark, path, inventory.schema)
+
+
 def watchlist_view(spark: SparkSession, root: str) -> DataFrame:
     """The watchlist as displayed, saved prices as money."""
     watch = read_table(spark, root, "watchlist")
@@ -275,3 +290,5 @@ tracked AS (
                  FROM both_lists) WHERE rn = 1)
 SELECT t.product_key, t.product_id, t.finish, h.date, h.market_price, h.low_price
 FROM tracked t JOIN history h ON h.product_id = t.product_id AND h.finish = t.finish"""
+
+INVENTORY_SQL = "SELECT * FROM inventory"

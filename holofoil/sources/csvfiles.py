@@ -35,8 +35,11 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with the rows of ``df`` as CSV with a header row."""
-    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    """Overwrite ``path`` with the rows of ``df`` as CSV with a header row.
+
+    The whole folder is replaced, partitions that ``df`` lacks included.
+    """
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from holofoil.operators.catalog import lift_attributes, attach_set_name
 from holofoil.operators.dedup import latest_per_key
@@ -16,6 +19,9 @@ from holofoil.sources import warehouse
 # Products are stored in hash buckets of product_id, so a batch rewrites only
 # the buckets it touches.
 PRODUCT_BUCKETS = 16
+# Log of stream runs: the mark each started with, and whether it came to its end.
+RUNS = StructType([StructField("checkpoint", StringType()), StructField("mark", DateType()),
+                   StructField("done", BooleanType()), StructField("logged_at", LongType())])
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str,
@@ -39,19 +45,40 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "ap
         raise query.exception()
 
 
+def _log_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, mark, done: bool) -> None:
+    row = spark.range(1).select(
+        F.lit(checkpoint_dir).alias("checkpoint"), F.lit(mark).cast("date").alias("mark"), F.lit(done).alias("done"),
+        F.lit(time.time_ns()).alias("logged_at"))
+    row.coalesce(1).write.mode("append").parquet(runs_path)
+
+
+def _start_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, history_path: str):
+    """The high-water mark of this checkpoint's unfinished run, or of the stored history for a new run."""
+    runs = warehouse.scan_table(spark, runs_path, RUNS).filter(F.col("checkpoint") == checkpoint_dir)
+    last = runs.orderBy(F.col("logged_at").desc()).first()
+    if last is not None and not last["done"]:
+        return last["mark"]
+    mark = warehouse.scan_history(spark, history_path).agg(F.max("date")).first()[0]
+    _log_run(spark, runs_path, checkpoint_dir, mark, done=False)
+    return mark
+
+
 def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, checkpoint_dir: str,
                   file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> str:
     """Load newly landed archive files into ``<warehouse_dir>/history``; return its path.
 
-    The high-water mark is read once when the run starts: rows of dates at
-    or before it are consumed but not loaded.  Each batch is validated,
+    The high-water mark is read once when a run starts: rows of dates at
+    or before it are consumed but not loaded.  It is logged in
+    ``<warehouse_dir>/runs``, so a run that was stopped goes on with its own mark
+    and not with one from its half-loaded history.  Each batch is validated,
     normalized and merged with the stored rows of its dates (latest
     landed_at, then highest pos, wins), staged, then published by dynamic
     partition overwrite.  Rejected rows go to ``<warehouse_dir>/rejects``,
     one folder per batch, so a replayed batch replaces its own rejects.
     """
     history_path = f"{warehouse_dir}/history"
-    mark = warehouse.scan_history(spark, history_path).agg(F.max("date")).first()[0]
+    runs_path = f"{warehouse_dir}/runs"
+    mark = _start_run(spark, runs_path, checkpoint_dir, history_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -62,11 +89,12 @@ def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, chec
         if mark is not None:
             rows = rows.filter(F.col("date") > F.lit(mark))
         merged = merge_history(warehouse.scan_history(session, history_path), rows)
-        staged = f"{warehouse_dir}/staging/history-{batch_id}"
+        staged = f"{warehouse_dir}/staging/history-{batch_id}-{uuid.uuid4().hex[:12]}"
         warehouse.write_history(merged, staged)
         warehouse.write_history(warehouse.scan_history(session, staged), history_path)
 
     _run(file_stream(spark, source_dir, PRICE_ARCHIVE, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
+    _log_run(spark, runs_path, checkpoint_dir, mark, done=True)
     return history_path
 
 
@@ -95,7 +123,7 @@ def stream_catalog(spark: SparkSession, source_dir: str, groups: DataFrame, tabl
                 raise
         merged = latest_per_key(rows, ["product_id"], ["fetched_at", "pos"],
                                 [c for c in stored_cols if c != "product_id"]).select(*stored_cols)
-        staged = f"{table_dir}.staging/{batch_id}"
+        staged = f"{table_dir}.staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
         session.read.parquet(staged).select(*stored_cols).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
@@ -128,7 +156,7 @@ def stream_load_counts(spark: SparkSession, source_dir: str, table_dir: str, che
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        staged = f"{table_dir}.staging/{batch_id}"
+        staged = f"{table_dir}.staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         updated.write.mode("overwrite").partitionBy("archive_date").parquet(staged)
         session.read.parquet(staged).select(*cols).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("archive_date").parquet(table_dir)

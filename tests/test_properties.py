@@ -6,30 +6,40 @@ import random
 import re
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from holofoil.operators.history import build_history
-from holofoil.operators.ingest import Schedule, replay_schedule
+from holofoil.functions.numbers import is_decimal_text
+from holofoil.operators import movers as mv
+from holofoil.operators.history import build_history, is_numeric_folder, normalize_archive
+from holofoil.operators.ingest import Schedule, archive_rows_for, replay_schedule
 from holofoil.operators.lists import upsert_watchlist
 from holofoil.operators.ranking import row_number_by
+from holofoil.plans import catalog as catalog_job
 from holofoil.plans import movers as movers_job
+from holofoil.plans import streams as streams_job
 from holofoil.plans.ingest import run_import
-from holofoil.schemas import INVENTORY_RAW, PRICE_ARCHIVE
+from holofoil.schemas import INVENTORY_RAW, PRICE_ARCHIVE, PRODUCTS
 from holofoil.sources.csvfiles import scan_csv, write_csv
 from holofoil.sources.tables import read_table
+from holofoil.streaming import ingest as stream_module
 from holofoil.streaming.ingest import ingest_stream, stream_load_counts
 
 
 def test_row_number_matches_a_single_window(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice([None, 1.0, 2.0, 3.5, -1.0]), rng.choice("abc")) for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, v double, k string").repartition(5)
+    small = spark.createDataFrame(rows, "id long, v double, k string").repartition(5)
+    # Large enough that every range partitioning samples its own limits.
+    large = spark.range(200_000).select("id", (F.xxhash64("id") % 5000).cast("double").alias("v"), F.lit("a").alias("k"))
     order = [F.col("v").desc_nulls_last(), F.col("k").asc(), F.col("id").asc()]
-    ours = {r["id"]: r["rank"] for r in row_number_by(df, order).collect()}
-    ref = {r["id"]: r["rn"] for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
-    assert ours == ref
+    for df in (small, large.repartition(16)):
+        ranked = row_number_by(df, order).select("id", "rank")
+        window = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rank"))
+        assert ranked.count() == df.count()
+        assert ranked.exceptAll(window).isEmpty()
 
 
 def test_watchlist_upsert_is_idempotent(spark):
@@ -154,17 +164,104 @@ def test_csv_round_trip(spark, scratch_dir):
 
 
 def test_movers_plan_pushes_dates_and_stays_native(spark):
-    df = movers_job.movers(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    root = data_dir("sf0.001")
+    archive = build_history(read_table(spark, root, "price_archive"), dt.date(2024, 2, 8), dt.date(2025, 4, 1))
+    catalog = spark.createDataFrame([], PRODUCTS)
+    plan = mv.filtered_movers(archive, catalog)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    pairs = movers_job.price_change_pairs(spark, data_dir("sf0.001"))
-    # The comparison-date filters sit directly on the archive scan, below the de-duplication.
-    optimized = pairs._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"archive_date#\d+ = scalar-subquery", optimized)
+    # The comparison dates reach the archive scan as literals.
+    assert re.search(r"PushedFilters: [^\n]*EqualTo\(archive_date,20", plan)
+
+
+def test_import_reads_pending_days_only(spark):
+    archive = read_table(spark, data_dir("sf0.001"), "price_archive")
+    days = spark.sql("SELECT DATE'2025-03-30' AS date")
+    plan = archive_rows_for(archive, days)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: [^\n]*2025-03-30", plan)
+
+
+def test_movers_from_warehouse_read_two_partitions(spark):
+    root = data_dir("sf0.001")
+    assert movers_job.movers_from_warehouse(spark, root).collect() == movers_job.movers(spark, root).collect()
+
+
+def test_movers_follow_the_day_asked_for(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    for table in ("product_feed", "card_groups"):
+        read_table(spark, root, table).write.parquet(f"{scratch_dir}/{table}.parquet")
+    archive = read_table(spark, root, "price_archive")
+    late = archive.filter("archive_date = DATE'2025-03-31'").withColumn("archive_date", F.lit(dt.date(2025, 4, 9)))
+    archive.unionByName(late).write.parquet(f"{scratch_dir}/price_archive.parquet")
+    newest = movers_job.comparison_dates(spark, scratch_dir, as_of=dt.date(2025, 4, 10)).agg(F.max("new_date")).first()[0]
+    assert newest == dt.date(2025, 4, 9)
+
+
+def _landed(spark, folder, rows, name):
+    """Write rows as one landed file."""
+    spark.createDataFrame(rows, PRICE_ARCHIVE).coalesce(1).write.parquet(f"{folder}/{name}.parts")
+    part = next(f for f in os.listdir(f"{folder}/{name}.parts") if f.endswith(".parquet"))
+    os.makedirs(f"{folder}/landing", exist_ok=True)
+    shutil.copy(f"{folder}/{name}.parts/{part}", f"{folder}/landing/{name}.parquet")
+
+
+def test_stopped_stream_goes_on_with_its_mark(spark, scratch_dir, monkeypatch):
+    rows = sorted(_archive_rows(), key=lambda r: r[0], reverse=True)
+    half = len(rows) // 2
+    _landed(spark, scratch_dir, rows[:half], "a")
+    _landed(spark, scratch_dir, rows[half:], "b")
+    landing, wh, ck = (f"{scratch_dir}/{d}" for d in ("landing", "wh", "ck"))
+    calls = []
+
+    def fails_second(batch):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped between two batches")
+        return normalize_archive(batch)
+
+    monkeypatch.setattr(stream_module, "normalize_archive", fails_second)
+    with pytest.raises(Exception, match="stopped between"):
+        ingest_stream(spark, landing, wh, ck, max_files_per_trigger=1)
+    monkeypatch.undo()
+    ingest_stream(spark, landing, wh, ck, max_files_per_trigger=1)
+    table = spark.createDataFrame(rows, PRICE_ARCHIVE)
+    want = build_history(table, dt.date(2024, 1, 1), dt.date(2026, 1, 1)).select("date", "product_id", "finish")
+    got = spark.read.parquet(f"{wh}/history").select("date", "product_id", "finish")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # A second stream with a checkpoint of its own finds nothing newer and changes nothing.
+    ingest_stream(spark, landing, wh, f"{scratch_dir}/ck2")
+    assert spark.read.parquet(f"{wh}/history").count() == want.count()
+
+
+def test_streams_read_tables_that_are_folders(spark, scratch_dir):
+    read_table(spark, data_dir("sf0.001"), "price_archive").repartition(3).write.parquet(f"{scratch_dir}/price_archive.parquet")
+    streamed = streams_job.ingest_stream(spark, scratch_dir).count()
+    assert streamed == streams_job.ingest_stream(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_group_coverage_lists_groups_without_products(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    for table in ("product_feed", "card_groups", "price_archive"):
+        read_table(spark, root, table).write.parquet(f"{scratch_dir}/{table}.parquet")
+    live = read_table(spark, root, "live_prices")
+    lone = live.limit(1).withColumns({"group_id": F.lit(-5).cast("long"), "product_id": F.lit(None).cast("long")})
+    live.unionByName(lone).write.parquet(f"{scratch_dir}/live_prices.parquet")
+    found = catalog_job.group_coverage(spark, scratch_dir).filter("group_id = -5").collect()
+    assert [tuple(r) for r in found] == [(-5, False, 0, 0, 0, 0)]
+
+
+def test_csv_rewrite_replaces_the_whole_folder(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "set_id long, name string")
+    write_csv(rows, f"{scratch_dir}/out", ["set_id"])
+    write_csv(rows.filter("set_id = 1"), f"{scratch_dir}/out", ["set_id"])
+    assert [d for d in os.listdir(f"{scratch_dir}/out") if d.startswith("set_id=")] == ["set_id=1"]
+
+
+def test_trailing_line_break_is_no_number(spark):
+    row = spark.createDataFrame([("5\n",)], "v string").select(is_decimal_text("v"), is_numeric_folder("v")).first()
+    assert tuple(row) == (False, False)
 
 
 def test_price_list_exports(spark, scratch_dir):
-    from holofoil.plans import catalog as catalog_job
     root = data_dir("sf0.01")
     one = catalog_job.export_group_prices(spark, root)
     assert catalog_job.write_price_list(one, f"{scratch_dir}/one") == one.count()
