@@ -9,6 +9,7 @@ share enough are verified by their cosine in double precision.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from holofoil.llm.common import connected_components, materialize
 
 
+# Bounds the pivots that every task holds, and the sample they come from.
+MOST_PIVOTS = 4096
+
+
 def usable(vector: str):
     """Whether a vector column is non-empty, free of nulls, finite and not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -91,15 +96,26 @@ def cosine(u: pd.Series, v: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def embedding_links(vectors: DataFrame, threshold: float, pivots: int = 128, nearest: int = 6,
+def pivot_count(vectors: DataFrame) -> int:
+    """Four times the square root of the largest label's size, MOST_PIVOTS at most.
+
+    Lists are kept per pair of pivots, so their length stays the same as the table grows.
+    """
+    largest = vectors.groupBy("label", "dim").count().agg(F.max("count")).first()[0] or 1
+    return min(math.isqrt(16 * largest), MOST_PIVOTS)
+
+
+def embedding_links(vectors: DataFrame, threshold: float, pivots: int | None = None, nearest: int = 6,
                     shared: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct vectors of one label with cosine >= ``threshold``.
 
     ``vectors`` holds id, label, dim and vector.  The inverted lists are keyed
     by ``shared`` pivots at once, so two vectors meet when their count of
     shared pivots among the ``nearest`` reaches ``shared``.  A pair that meets
-    in several lists is taken from the first only.
+    in several lists is taken from the first only.  ``pivots`` defaults to
+    ``pivot_count``.
     """
+    pivots = pivots or pivot_count(vectors)
     keys = [F.array(*[F.col("near")[i] for i in choice]) for choice in combinations(range(nearest), shared)]
     lists = materialize(describe(vectors, fit_pivots(vectors, pivots), nearest)).withColumn("list", F.explode(F.array(*keys)))
     x, y = lists.alias("x"), lists.alias("y")
