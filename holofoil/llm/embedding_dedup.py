@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from holofoil.llm.common import connected_components, materialize
 
@@ -85,7 +86,7 @@ def describe(vectors: DataFrame, pivots: dict, nearest: int) -> DataFrame:
             .mapInArrow(run, "id long, label long, dim int, near array<int>"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def cosine(u: pd.Series, v: pd.Series) -> pd.Series:
     """Cosine of two vectors of equal length, in double precision."""
     out = np.zeros(len(u))

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+# Where the tokenizer always splits; apostrophes may start a contraction, and combining marks belong to their letter.
+LETTER_THEN_MARK = r"(\p{L})([^\s\p{L}\p{N}\p{M}'])"
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -76,7 +78,7 @@ class WordEncoder:
         controlled = np.zeros(len(texts), bool)
         for token in self.control:
             controlled |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        parts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\p{L})([^\s\p{L}\p{N}'])", r"\1 \2")
+        parts = pc.replace_substring_regex(pc.ascii_lower(texts), LETTER_THEN_MARK, r"\1 \2")
         words = pc.ascii_split_whitespace(parts)
         coded = words.flatten().dictionary_encode()
         flat, starts, sizes = self._vocabulary(coded.dictionary)
