@@ -14,6 +14,8 @@ from holofoil.functions.text import attribute
 from holofoil.operators.dedup import earliest_per_key, latest_per_key
 
 LISTING_ORDER = ["fetched_at", "pos"]
+# The order in which an import takes the catalogs of groups.
+TAKEN_ORDER = ["first_date", "group_id"]
 
 
 def set_names(groups: DataFrame) -> DataFrame:
@@ -73,19 +75,40 @@ def first_documents(feed: DataFrame, group_ids: DataFrame | None = None) -> Data
     return feed.join(firsts, ["group_id", "fetched_at"], "left_semi")
 
 
+def taken_listings(feed: DataFrame, taken: DataFrame) -> DataFrame:
+    """One row per (product_id, group_id) listed by the earliest documents of the taken groups.
+
+    ``taken`` holds (group_id, date) rows, such as a history; ``first_date``
+    is the group's earliest.  Listed twice in a document, the highest pos wins.
+    """
+    first_dates = taken.groupBy("group_id").agg(F.min("date").alias("first_date"))
+    listings = latest_per_key(first_documents(feed, first_dates), ["product_id", "group_id"], ["pos"],
+                              ["name", "extended_data"])
+    return listings.join(first_dates, "group_id")
+
+
 def catalog_import(feed: DataFrame, groups: DataFrame, history: DataFrame) -> DataFrame:
     """The products table as the importer builds it.
 
     Each group that has history rows contributes its earliest catalog
-    document; within it the highest pos wins per product.  Products listed
-    only in later documents stay uncatalogued.
+    document.  Groups are taken in order of their first history date, then
+    of their id, and a later group's listing replaces an earlier one's.
+    Products listed only in later documents stay uncatalogued.
     """
-    firsts = first_documents(feed, history.select("group_id"))
-    listings = latest_per_key(firsts, ["product_id"], ["pos", "fetched_at", "group_id"],
+    listings = latest_per_key(taken_listings(feed, history), ["product_id"], TAKEN_ORDER,
                               ["group_id", "name", "extended_data"])
     return to_products(listings, groups)
 
 
+def contested_listings(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Products that two or more taken groups list, one row per group, ``kept`` marking the winner."""
+    listings = taken_listings(feed, history).select("product_id", "group_id", "name", "first_date")
+    winners = latest_per_key(listings, ["product_id"], TAKEN_ORDER, ["group_id"],
+                             extra={"groups": F.count(F.lit(1))}).filter("groups >= 2")
+    return listings.join(winners.withColumnRenamed("group_id", "kept_group"), "product_id").select(
+        "product_id", "group_id", "name", "first_date", "groups", (F.col("group_id") == F.col("kept_group")).alias("kept"))
+
+
 def uncached_groups(groups: DataFrame, products: DataFrame) -> DataFrame:
     """Groups none of whose products are stored yet: the catalogs to load."""
     return groups.join(products.select("group_id").distinct(), "group_id", "left_anti")

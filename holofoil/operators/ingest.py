@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holofoil.functions.calendar import day_range
-from holofoil.operators.catalog import first_documents, to_products, upsert_products
-from holofoil.operators.dedup import latest_per_key
+from holofoil.operators.catalog import catalog_import, uncached_groups, upsert_products
 from holofoil.operators.history import dedup_history, is_numeric_folder, normalize_archive
 
 
@@ -82,13 +81,8 @@ def catalog_additions(feed: DataFrame, groups: DataFrame, products: DataFrame, n
     Each such group contributes its earliest catalog document.  With
     ``refresh``, every seen group is reloaded.
     """
-    seen = new_history.select("group_id").distinct()
-    if not refresh:
-        seen = seen.join(products.select("group_id").distinct(), "group_id", "left_anti")
-    firsts = first_documents(feed, seen)
-    listings = latest_per_key(firsts, ["product_id"], ["pos", "fetched_at", "group_id"],
-                              ["group_id", "name", "extended_data"])
-    return to_products(listings, groups)
+    seen = new_history.select("group_id", "date")
+    return catalog_import(feed, groups, seen if refresh else uncached_groups(seen, products))
 
 
 def updated_catalog(feed, groups, products, new_history, refresh=False) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holofoil.functions.text import contains_ignore_case, product_key
+from holofoil.operators.catalog import lift_attributes
+from holofoil.operators.dedup import earliest_per_key
 from holofoil.operators.prices import attach_price
 
 SEARCH_COLUMNS = ["group_id", "product_id", "name", "set_name", "number", "rarity", "finish",
@@ -24,6 +26,26 @@ def select_groups(groups: DataFrame, set_filter: str | None = None, max_sets: in
     return F.broadcast(groups.orderBy("pos", "group_id").limit(max_sets))
 
 
+def match_picks(picks: DataFrame, groups: DataFrame, listings: DataFrame, first_prices: DataFrame) -> DataFrame:
+    """The product that each picked label stands for, with today's first live price.
+
+    ``listings`` holds each product's newest catalog row.  A label is the
+    product key that a search shows; of several products with one label the
+    first in feed order is taken: by the group's pos, the listing's pos, then
+    product_id.  A label that no product carries gives nulls and 0 matches.
+    """
+    named = lift_attributes(listings).join(
+        groups.select("group_id", F.col("pos").alias("group_pos"), F.col("name").alias("set_name")), "group_id")
+    results = attach_price(named, first_prices, "left").withColumn(
+        "product_key", product_key("name", "set_name", "number", "finish"))
+    wanted = results.join(picks.select("product_key"), "product_key", "left_semi")
+    found = earliest_per_key(wanted, ["product_key"], ["group_pos", "pos", "product_id"],
+                             ["product_id", "group_id", "market_price", "low_price"], extra={"matches": F.count(F.lit(1))})
+    return picks.select("pick_id", "product_key").join(found, "product_key", "left").select(
+        "pick_id", "product_key", F.coalesce("matches", F.lit(0).cast("long")).alias("matches"),
+        "product_id", "group_id", "market_price", "low_price")
+
+
 def search(selected_groups: DataFrame, catalog: DataFrame, first_prices: DataFrame, term: str) -> DataFrame:
     """Products of the selected groups whose name contains ``term``, with first live prices.
 

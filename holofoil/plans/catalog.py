@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holofoil.functions.classify import era, product_type
 from holofoil.functions.text import attribute, product_key
 from holofoil.operators import catalog as cat
+from holofoil.operators.dedup import earliest_per_key
 from holofoil.operators.prices import first_live_rows, live_first_prices as first_prices_of
 from holofoil.operators.search import find_in_group, search, select_groups
 from holofoil.plans.common import (
@@ -21,6 +22,7 @@ from holofoil.plans.common import (
     PRODUCT_TYPE_SQL,
     REFRESHED_CATALOG_SQL,
     first_prices,
+    history_groups,
     imported_catalog,
     landed_history,
     refreshed_catalog,
@@ -250,8 +252,52 @@ def colliding_product_keys(spark: SparkSession, root: str) -> DataFrame:
     return stats.filter(F.col("products") >= 2)
 
 
+def catalog_import_contested(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the first catalogs of several groups list, and the group whose row an import keeps."""
+    feed = read_table(spark, root, "product_feed").unionByName(read_table(spark, root, "shared_listings"))
+    return cat.contested_listings(feed, history_groups(spark, root))
+
+
+def live_deals(spark: SparkSession, root: str, min_price: float = 10.0, min_discount: float = 10.0) -> DataFrame:
+    """Products whose lowest live offer lies well below their market price.
+
+    Per group, product and finish the first live listing counts.  Products
+    missing from the catalog stay, without names.
+    """
+    live = read_table(spark, root, "live_prices").filter(F.col("product_id").isNotNull()).withColumn(
+        "finish", F.coalesce("sub_type_name", F.lit("")))
+    first = earliest_per_key(live, ["group_id", "product_id", "finish"], ["pos"], ["market_price", "low_price"])
+    discount = (F.col("market_price") - F.col("low_price")) / F.col("market_price") * 100
+    deals = first.filter(F.col("market_price") >= min_price).withColumn("discount_percent", discount).filter(
+        F.col("discount_percent") >= min_discount)
+    names = refreshed_catalog(spark, root).select("product_id", "name", "set_name")
+    return deals.join(names, "product_id", "left").select(
+        "group_id", "product_id", "finish", "name", "set_name", "market_price", "low_price", "discount_percent")
+
+
 # Reference SQL (DuckDB) for the catalog, live-price and search jobs.
 
+CATALOG_IMPORT_CONTESTED_SQL = f"""WITH {HISTORY_SQL},
+feed AS (SELECT * FROM product_feed UNION ALL SELECT * FROM shared_listings),
+taken AS (SELECT group_id, MIN(date) AS first_date FROM history GROUP BY group_id),
+listed AS (
+  SELECT product_id, group_id, arg_max(name, pos) AS name, ANY_VALUE(first_date) AS first_date
+  FROM feed JOIN taken USING (group_id)
+  WHERE (group_id, fetched_at) IN (SELECT (group_id, MIN(fetched_at)) FROM feed GROUP BY group_id)
+  GROUP BY product_id, group_id)
+SELECT *, COUNT(*) OVER (PARTITION BY product_id) AS groups,
+       ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY first_date DESC, group_id DESC) = 1 AS kept
+FROM listed QUALIFY groups >= 2"""
+
+LIVE_DEALS_SQL = f"""WITH {REFRESHED_CATALOG_SQL},
+firsts AS (
+  SELECT *, COALESCE(sub_type_name, '') AS finish FROM live_prices WHERE product_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY group_id, product_id, COALESCE(sub_type_name, '') ORDER BY pos) = 1)
+SELECT f.group_id, f.product_id, f.finish, r.name, r.set_name, f.market_price, f.low_price,
+       (f.market_price - f.low_price) / f.market_price * 100 AS discount_percent
+FROM firsts f LEFT JOIN refreshed r USING (product_id)
+WHERE f.market_price >= 10 AND (f.market_price - f.low_price) / f.market_price * 100 >= 10"""
+
 CATALOG_IMPORT_SQL = f"WITH {HISTORY_SQL}, {IMPORTED_CATALOG_SQL} SELECT * FROM catalog"
 
 CATALOG_REFRESH_SQL = (f"WITH {REFRESHED_CATALOG_SQL} "

@@ -32,7 +32,7 @@ def landed_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
 
 
 def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Group ids that own at least one history row.
+    """(group_id, date) of every history row.
 
     The winner of each history key is picked over a narrow struct
     (landed_at, pos, group_id): the same rule as the full history, but
@@ -41,7 +41,7 @@ def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     archive = read_table(spark, root, "price_archive")
     archive = archive.filter((F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE)) & (F.col("archive_date") <= F.lit(as_of)))
     rows = normalize_archive(archive).select(*HISTORY_KEY, *ORDER_COLUMNS, "group_id")
-    return latest_per_key(rows, HISTORY_KEY, ORDER_COLUMNS, ["group_id"]).select("group_id")
+    return latest_per_key(rows, HISTORY_KEY, ORDER_COLUMNS, ["group_id"]).select("group_id", "date")
 
 
 def imported_catalog(spark: SparkSession, root: str, history: DataFrame | None = None,
@@ -111,8 +111,8 @@ catalog AS (
   SELECT c.product_id, c.group_id, c.name, COALESCE(g.name, 'Group ' || c.group_id) AS set_name,
          COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Number')[1].value, '') AS number,
          COALESCE(list_filter(c.extended_data, lambda e: e.name = 'Rarity')[1].value, '') AS rarity
-  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY pos DESC, fetched_at DESC, group_id DESC) rn
-        FROM first_docs) c
+  FROM (SELECT f.*, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY first_date DESC, group_id DESC, pos DESC) rn
+        FROM first_docs f JOIN (SELECT group_id, MIN(date) AS first_date FROM history GROUP BY group_id) USING (group_id)) c
   LEFT JOIN card_groups g ON g.group_id = c.group_id
   WHERE c.rn = 1)"""
 

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holofoil.functions.classify import product_type
 from holofoil.functions.formatting import money, signed_money
 from holofoil.operators import inventory as inv
 from holofoil.operators import lists
+from holofoil.operators.catalog import newest_listings
 from holofoil.operators.movers import with_change
+from holofoil.operators.search import match_picks
 from holofoil.plans.common import (
     COERCED_INVENTORY_SQL,
     DECIMAL_TEXT_SQL,
     HISTORY_SQL,
     LIVE_FIRST_SQL,
+    PRODUCT_TYPE_SQL,
+    REFRESHED_CATALOG_SQL,
     first_prices,
     landed_history,
+    refreshed_catalog,
 )
 from holofoil.session import fresh_work_dir
 from holofoil.sources.csvfiles import scan_csv, write_csv
@@ -135,6 +141,30 @@ def inventory_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv(spark, path, inventory.schema)
 
 
+def set_completion(spark: SparkSession, root: str) -> DataFrame:
+    """For each set with an owned card: its cards, those owned, and today's cost of the missing ones."""
+    catalog = refreshed_catalog(spark, root)
+    cards = catalog.filter(product_type("name", "number", "rarity") == "Single").select("group_id", "set_name", "product_id")
+    held = inv.coerce_inventory(read_table(spark, root, "inventory")).filter(F.col("qty") > 0)
+    owned = held.select("product_id").distinct().withColumn("held", F.lit(True))
+    prices = first_prices(spark, root).select("group_id", "product_id", "market_price")
+    joined = cards.join(owned, "product_id", "left").join(prices, ["group_id", "product_id"], "left")
+    missing = F.col("held").isNull()
+    return joined.groupBy("group_id", "set_name").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count("held").alias("owned"),
+        F.coalesce(F.sum(F.when(missing, F.col("market_price"))), F.lit(0.0)).alias("missing_cost"),
+        F.count_if(missing & F.col("market_price").isNull()).alias("unpriced"),
+    ).filter(F.col("owned") > 0)
+
+
+def pick_products(spark: SparkSession, root: str) -> DataFrame:
+    """The products that the landed picks' labels stand for, with today's prices."""
+    listings = newest_listings(read_table(spark, root, "product_feed"))
+    return match_picks(read_table(spark, root, "list_picks"), read_table(spark, root, "card_groups"), listings,
+                       first_prices(spark, root))
+
+
 def watchlist_view(spark: SparkSession, root: str) -> DataFrame:
     """The watchlist as displayed, saved prices as money."""
     watch = read_table(spark, root, "watchlist")
@@ -292,3 +322,25 @@ SELECT t.product_key, t.product_id, t.finish, h.date, h.market_price, h.low_pric
 FROM tracked t JOIN history h ON h.product_id = t.product_id AND h.finish = t.finish"""
 
 INVENTORY_SQL = "SELECT * FROM inventory"
+
+SET_COMPLETION_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL}, {COERCED_INVENTORY_SQL},
+cards AS (
+  SELECT r.group_id, r.set_name, l.market_price,
+         r.product_id IN (SELECT product_id FROM coerced WHERE qty > 0) AS held
+  FROM (SELECT * FROM refreshed WHERE {PRODUCT_TYPE_SQL} = 'Single') r LEFT JOIN live_first l USING (group_id, product_id))
+SELECT group_id, set_name, COUNT(*) AS cards, COUNT(*) FILTER (held) AS owned,
+       COALESCE(SUM(market_price) FILTER (NOT held), 0.0) AS missing_cost,
+       COUNT(*) FILTER (NOT held AND market_price IS NULL) AS unpriced
+FROM cards GROUP BY ALL HAVING owned > 0"""
+
+PICK_PRODUCTS_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL},
+results AS (
+  SELECT r.product_id, r.group_id, l.market_price, l.low_price, g.pos AS group_pos, r.pos,
+         COALESCE(r.name, '') || ' | ' || COALESCE(g.name, '') || ' | ' || r.number || ' | ' || COALESCE(l.finish, '')
+           AS product_key
+  FROM refreshed r JOIN card_groups g USING (group_id) LEFT JOIN live_first l USING (group_id, product_id)),
+firsts AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY product_key) AS matches FROM results
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY group_pos, pos, product_id) = 1)
+SELECT p.pick_id, p.product_key, COALESCE(f.matches, 0) AS matches, f.product_id, f.group_id, f.market_price, f.low_price
+FROM list_picks p LEFT JOIN firsts f USING (product_key)"""

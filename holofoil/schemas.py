@@ -111,6 +111,13 @@ LIST_PICKS = _struct(
     ("sticker_price", DoubleType()),
 )
 
+FEED_DOCUMENTS = _struct(
+    ("document_id", LongType()),
+    ("path", StringType()),
+    ("landed_at", TimestampNTZType()),
+    ("body", StringType()),
+)
+
 PRODUCTS = _struct(
     ("product_id", LongType()),
     ("group_id", LongType()),
@@ -145,4 +152,6 @@ TABLE_SCHEMAS = {
     "snapshot_log": SNAPSHOT_LOG,
     "market_log": SNAPSHOT_LOG,
     "list_picks": LIST_PICKS,
+    "shared_listings": PRODUCT_FEED,
+    "feed_documents": FEED_DOCUMENTS,
 }

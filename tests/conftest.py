@@ -12,7 +12,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from holofoil.session import build_session  # noqa: E402
 
 TABLES = ["card_groups", "product_feed", "price_archive", "live_prices", "watchlist", "inventory", "snapshot_log",
-          "market_log", "list_picks"]
+          "market_log", "list_picks", "shared_listings"]
 
 
 def data_dir(name: str) -> str:
