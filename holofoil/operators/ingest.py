@@ -159,15 +159,6 @@ def late_dates(archive: DataFrame, late_after_days: int = 2) -> DataFrame:
     return archive_lateness(archive, late_after_days).filter("late").select(F.col("archive_date").alias("date"))
 
 
-def backfill_rows(history: DataFrame, archive: DataFrame, first_date: dt.date, as_of: dt.date) -> DataFrame:
-    """History rows for every day in [first_date, as_of] that has no stored row.
-
-    Days already stored are not touched, whatever the high-water mark.
-    """
-    days = pending_dates(history, as_of, first_date, backfill=True)
-    return dedup_history(normalize_archive(archive_rows_for(archive, days)))
-
-
 @dataclass(frozen=True)
 class Schedule:
     """A daily import schedule: runs at ``run_time`` from ``first_run`` through ``last_run``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -11,6 +12,7 @@ from holofoil.functions.classify import era, product_type
 from holofoil.functions.text import attribute, product_key
 from holofoil.operators import catalog as cat
 from holofoil.operators.dedup import earliest_per_key
+from holofoil.operators.ingest import updated_catalog
 from holofoil.operators.prices import first_live_rows, live_first_prices as first_prices_of
 from holofoil.operators.search import find_in_group, search, select_groups
 from holofoil.plans.common import (
@@ -23,25 +25,34 @@ from holofoil.plans.common import (
     REFRESHED_CATALOG_SQL,
     first_prices,
     history_groups,
-    imported_catalog,
     landed_history,
     refreshed_catalog,
 )
+from holofoil.session import fresh_work_dir, materialize
 from holofoil.sources.csvfiles import write_csv
 from holofoil.sources.tables import read_table
+from holofoil.sources.warehouse import publish_table, scan_products
+
+logger = logging.getLogger(__name__)
 
 # The group the single-set jobs look at, named exactly as in the groups feed.
 DEFAULT_SET_NAME = "SV: Vanguard Promo Cards"
 
 
-def catalog_import(spark: SparkSession, root: str) -> DataFrame:
-    """Products table as the importer builds it: each priced group's earliest catalog."""
-    return imported_catalog(spark, root)
+def catalog_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add the earliest catalog of each priced group to the products table in the folder ``target``.
+
+    Groups with stored products are left alone.  Without ``target`` a new table is made.
+    """
+    path = f"{target or fresh_work_dir(spark, 'catalog')}/products"
+    updated = updated_catalog(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"),
+                              scan_products(spark, path), history_groups(spark, root))
+    return publish_table(updated, path)
 
 
-def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Products table rebuilt from every catalog document, newest listing winning."""
-    return refreshed_catalog(spark, root)
+def catalog_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the products table in ``target`` (default: a new folder) by every product's newest listing."""
+    return publish_table(refreshed_catalog(spark, root), f"{target or fresh_work_dir(spark, 'catalog')}/products")
 
 
 def catalog_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -199,16 +210,22 @@ def group_price_list(catalog: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def export_group_prices(spark: SparkSession, root: str, set_name: str = DEFAULT_SET_NAME) -> DataFrame:
-    """One set's current price list."""
+def export_group_prices(spark: SparkSession, root: str, set_name: str = DEFAULT_SET_NAME,
+                        target: str | None = None) -> DataFrame:
+    """Write one set's current price list as CSV to ``target`` (default: a new folder) and return its rows."""
     catalog = refreshed_catalog(spark, root).join(_named_group(spark, root, set_name), "group_id", "left_semi")
-    prices = group_price_list(catalog, read_table(spark, root, "live_prices"))
-    return prices.drop("group_id")
-
-
-def export_all_group_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Current price lists of every set, groups missing from the groups feed included."""
-    return group_price_list(refreshed_catalog(spark, root), read_table(spark, root, "live_prices"))
+    prices = materialize(group_price_list(catalog, read_table(spark, root, "live_prices")).drop("group_id"))
+    target = target or f"{fresh_work_dir(spark, 'price-list')}/prices"
+    logger.info("%d prices written to %s", write_price_list(prices, target), target)
+    return prices
+
+
+def export_all_group_prices(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the current price list of every set, unlisted ones too, as CSV per set and return all rows."""
+    prices = materialize(group_price_list(refreshed_catalog(spark, root), read_table(spark, root, "live_prices")))
+    target = target or f"{fresh_work_dir(spark, 'price-lists')}/prices"
+    logger.info("%d prices written to %s", write_price_lists(prices, target), target)
+    return prices
 
 
 def write_price_list(prices: DataFrame, path: str) -> int:

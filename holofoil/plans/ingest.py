@@ -101,15 +101,21 @@ def warehouse_totals(history: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def import_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Load every archived date into a fresh warehouse and return the stored history."""
+    """Load every archived date into a fresh warehouse and return the stored history.
+
+    Rows loaded per date, rejects and totals are stored beside it, below ``reports``.
+    """
+    folder = fresh_work_dir(spark, "import")
     result = run_import(
         spark,
         read_table(spark, root, "price_archive"),
         read_table(spark, root, "product_feed"),
         read_table(spark, root, "card_groups"),
-        fresh_work_dir(spark, "import"),
+        folder,
         as_of,
     )
+    for name in ("load_counts", "rejects", "stats"):
+        warehouse.write_table(getattr(result, name), f"{folder}/reports/{name}")
     return warehouse.scan_history(spark, result.history_path).select(*HISTORY_COLUMNS)
 
 

@@ -26,6 +26,7 @@ from holofoil.plans.common import (
 from holofoil.session import fresh_work_dir
 from holofoil.sources.csvfiles import scan_csv, write_csv
 from holofoil.sources.tables import read_table
+from holofoil.sources.warehouse import publish_table
 
 REPORT_COLUMNS = ["product_key", "product_id", "finish", "qty", "sticker_price", "market_price", "market_value",
                   "sticker_vs_market", "potential_gain", "direction", "rank"]
@@ -184,14 +185,22 @@ def watchlist_changes(spark: SparkSession, root: str) -> DataFrame:
     return with_change(joined, "saved_price", "live_price")
 
 
-def upsert_watchlist(spark: SparkSession, root: str) -> DataFrame:
-    """The watchlist after applying the landed batch of watchlist picks."""
-    return lists.upsert_watchlist(read_table(spark, root, "watchlist"), read_table(spark, root, "list_picks"))
+def upsert_watchlist(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the landed watchlist picks and publish the watchlist in the folder ``target`` (default: a new one)."""
+    target = target or fresh_work_dir(spark, "lists")
+    changed = lists.upsert_watchlist(read_table(spark, root, "watchlist"), read_table(spark, root, "list_picks"))
+    return publish_table(changed, f"{target}/watchlist")
 
 
-def upsert_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The inventory after applying the landed batch of inventory picks."""
-    return lists.upsert_inventory(read_table(spark, root, "inventory"), read_table(spark, root, "list_picks"))
+def upsert_inventory(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the landed inventory picks and publish the inventory in the folder ``target`` (default: a new one).
+
+    Picks that can't apply are stored beside it, as ``rejected_picks`` with the reason.
+    """
+    target = target or fresh_work_dir(spark, "lists")
+    picks = read_table(spark, root, "list_picks")
+    publish_table(lists.pick_rejections(picks), f"{target}/rejected_picks")
+    return publish_table(lists.upsert_inventory(read_table(spark, root, "inventory"), picks), f"{target}/inventory")
 
 
 def tracked_items(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from holofoil.operators.snapshots import log_changes, merge_snapshots
 from holofoil.plans.catalog import market_batch_keys
 from holofoil.plans.common import AS_OF, first_prices, refreshed_catalog
 from holofoil.schemas import SNAPSHOT_COLUMNS
+from holofoil.session import fresh_work_dir
 from holofoil.sources.tables import read_table
+from holofoil.sources.warehouse import publish_table
+
+logger = logging.getLogger(__name__)
 
 
 def tracked_batch(tracked: DataFrame, first: DataFrame, as_of: dt.date) -> DataFrame:
@@ -28,11 +33,24 @@ def tracked_batch(tracked: DataFrame, first: DataFrame, as_of: dt.date) -> DataF
     return items.join(live, ["group_id", "product_id"]).withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The tracked snapshot log after logging today's live price of every tracked item."""
+def publish_snapshots(log: DataFrame, batch: DataFrame, target: str) -> DataFrame:
+    """Merge a batch into a log and publish it as ``log`` in the folder ``target``; return the log.
+
+    The number of rows logged goes to the Python log.  An empty batch writes no log.
+    """
+    batch = publish_table(batch, f"{target}/batch")
+    rows = batch.count()
+    logger.info("%d snapshot rows logged in %s", rows, target)
+    merged = merge_snapshots(log, batch)
+    return publish_table(merged, f"{target}/log") if rows else merged
+
+
+def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date = AS_OF, target: str | None = None) -> DataFrame:
+    """Log today's live price of every tracked item and publish the log in ``target`` (default: a new folder)."""
     tracked = lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
     batch = tracked_batch(tracked, first_prices(spark, root), as_of)
-    return merge_snapshots(read_table(spark, root, "snapshot_log"), batch)
+    return publish_snapshots(read_table(spark, root, "snapshot_log"), batch,
+                             target or fresh_work_dir(spark, "tracked-log"))
 
 
 def market_batch(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -42,9 +60,10 @@ def market_batch(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
     return keyed.withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_market(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The market log after logging today's whole-market batch."""
-    return merge_snapshots(read_table(spark, root, "market_log"), market_batch(spark, root, as_of))
+def snapshot_market(spark: SparkSession, root: str, as_of: dt.date = AS_OF, target: str | None = None) -> DataFrame:
+    """Log today's whole-market batch and publish the log in ``target`` (default: a new folder)."""
+    return publish_snapshots(read_table(spark, root, "market_log"), market_batch(spark, root, as_of),
+                             target or fresh_work_dir(spark, "market-log"))
 
 
 def snapshot_history_view(spark: SparkSession, root: str) -> DataFrame:

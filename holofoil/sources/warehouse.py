@@ -9,6 +9,8 @@ to few date folders, so files stay few and evenly sized.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
@@ -67,5 +69,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Stage the rows, then put them in place of the table at ``path``; return the stored rows.
+
+    The staged copy lets ``df`` read the very table that it replaces.
+    """
+    staged = f"{path}.staging/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staged)
+    write_table(df.sparkSession.read.schema(df.schema).parquet(staged), path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_products(spark: SparkSession, path: str) -> DataFrame:
     return scan_table(spark, path, PRODUCTS)

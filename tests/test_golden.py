@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from holofoil.functions import era, money, product_type, signed_money, signed_percent
 from holofoil.functions.classify import ALL_ERAS, ALL_TYPES
 from holofoil.operators import movers as mv
@@ -13,6 +14,7 @@ from holofoil.operators.inventory import repricing_report
 from holofoil.operators.lists import upsert_inventory
 from holofoil.operators.prices import live_first_prices
 from holofoil.operators.snapshots import merge_snapshots
+from holofoil.plans import catalog, portfolio, snapshots
 from holofoil.schemas import HISTORY, INVENTORY_RAW, LIST_PICKS, PRICE_ARCHIVE, LIVE_PRICES, PRODUCTS, SNAPSHOT_LOG
 
 D1, D2, D3, D4 = dt.date(2024, 2, 8), dt.date(2024, 2, 20), dt.date(2024, 3, 18), dt.date(2024, 3, 25)
@@ -168,3 +170,16 @@ def test_pending_dates_never_run_backwards(spark):
         D4 + dt.timedelta(days=1), D4 + dt.timedelta(days=2)]
     empty = spark.createDataFrame([], HISTORY)
     assert pending_dates(empty, D1 + dt.timedelta(days=1), D1).count() == 2
+
+
+def test_published_tables_hold_rejects_and_survive_reruns(spark, scratch_dir):
+    root = data_dir("sf0.001")
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    for job in (portfolio.upsert_inventory, catalog.catalog_import, snapshots.snapshot_tracked):
+        once = rows(job(spark, root, target=f"{scratch_dir}/published"))
+        assert rows(job(spark, root, target=f"{scratch_dir}/published")) == once
+    rejected = spark.read.parquet(f"{scratch_dir}/published/rejected_picks")
+    assert "reason" in rejected.columns
