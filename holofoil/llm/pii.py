@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 # Longest half of a value, in digits of each radix, whose sums fit a long.
-_HALF = {10: 18, 16: 15, 36: 11}
+_HALF = {10: 18, 16: 15, 32: 12, 36: 11}
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days end on 2099-12-31
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
@@ -24,7 +24,12 @@ ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\d{3}[.-]\d{3}[.-]\d{4}"
 CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}"
 SECRET = r"(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
-VALUE = (rf"(?<![\w.+-])(?:{EMAIL}|{ISO_DATE}|{DAY_DATE}|{SOCIAL}|{ADDRESS}|{CARD}|{SECRET})(?![\w]|[.-]\d)"
+# Cloud access key ids: a fixed prefix and 16 characters of base 32, whose digits are those of _BASE32.
+ACCESS_KEY = r"A[KS]IA[A-Z2-7]{16}"
+_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+HEX = r"[0-9a-f]{8,}|[0-9A-F]{8,}"
+PASSWORD = rf"(?<=password=|passwd=|secret=|token=)(?:{HEX})"
+VALUE = (rf"(?<![\w.+-])(?:{EMAIL}|{ISO_DATE}|{DAY_DATE}|{SOCIAL}|{ADDRESS}|{CARD}|{SECRET}|{ACCESS_KEY}|{PASSWORD})(?![\w]|[.-]\d)"
          rf"|(?<![\w.])(?:{PHONE})(?![\w]|[.-]\d)")
 
 
@@ -135,6 +140,12 @@ def _digits(value: Column, key: str, kind: str, last: int) -> Column:
     return refilled(value, new, "[0-9]")
 
 
+def _access_key(value: Column, key: str) -> Column:
+    digits = "0123456789abcdefghijklmnopqrstuv"
+    new = permuted(F.translate(F.substr(value, F.lit(5)), _BASE32, digits), 32, key, "access key")
+    return F.concat(F.substring(value, 1, 4), F.translate(new, digits, _BASE32))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; the value itself if it fails validation."""
     secret = let(permuted(F.lower(value), 16, key, "secret"), lambda new: F.when(value == F.lower(value), new).otherwise(F.upper(new)))
@@ -143,7 +154,8 @@ def pseudonym(value: Column, key: str) -> Column:
            .when(_is(value, SOCIAL), _digits(value, key, "social", 9))
            .when(_is(value, ADDRESS), _address(value, key))
            .when(_is(value, CARD), _card(value, key))
-           .when(_is(value, SECRET), secret)
+           .when(_is(value, ACCESS_KEY), _access_key(value, key))
+           .when(_is(value, HEX), secret)
            .otherwise(_digits(value, key, "phone", 10)))
     return F.coalesce(new, value)
 
@@ -152,8 +164,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     """Replace personal values in whole texts; the other columns stay as they are.
 
     Covers e-mail names, IP addresses, phone and social security numbers, card
-    numbers with a valid check digit, hexadecimal secrets, and valid dates from
-    1900 to 2099.  Other numbers stay.  A null text stays null.
+    numbers with a valid check digit, hexadecimal secrets and passwords, cloud
+    access key ids, and valid dates from 1900 to 2099.  Other numbers stay.  A null text stays null.
     ``count_column`` names a new column for the number of values replaced.
     """
     text = F.col(text_column)
