@@ -1,26 +1,16 @@
-import math
-import os
 import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from holofoil.session import build_session  # noqa: E402
-
-TABLES = ["card_groups", "product_feed", "price_archive", "live_prices", "watchlist", "inventory", "snapshot_log",
-          "market_log", "list_picks", "shared_listings"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from holofoil.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="holofoil-tests-", dir="/tmp")
     session = build_session(
         "local[4]",
@@ -40,18 +30,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="holofoil-case-", dir="/tmp")
-
-
-def duck(root: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def normalize(rows):
-    def norm(v):
-        if isinstance(v, float):
-            return None if math.isnan(v) else round(v, 6)
-        return v
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

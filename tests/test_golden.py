@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sql_comparison import data_dir
 from holofoil.functions import era, money, product_type, signed_money, signed_percent
 from holofoil.functions.classify import ALL_ERAS, ALL_TYPES
 from holofoil.operators import movers as mv

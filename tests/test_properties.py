@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sql_comparison import data_dir
 from holofoil.functions.numbers import is_decimal_text
 from holofoil.operators import movers as mv
 from holofoil.operators.history import build_history, is_numeric_folder, normalize_archive
