@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holofoil.llm.common import materialize
 from holofoil.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from holofoil.llm.mixing import mix_sources
 from holofoil.llm.packing import pack_documents
@@ -30,10 +31,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, words=3, max_bits=2)
-    kept = groups.filter("component_id = doc_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest id, or any if no id is known.
+
+    Documents can share an id or have none, so the rows are numbered in a checkpointed copy.
+    """
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_id")))
+    groups = simhash_groups(rows, "row_id", words=3, max_bits=2).join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

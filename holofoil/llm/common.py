@@ -9,9 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holofoil.session import materialize
+from holofoil.session import fresh_work_dir, materialize
 
-__all__ = ["connected_components", "crc_bucket", "materialize", "small_batches"]
+__all__ = ["connected_components", "crc_bucket", "materialize", "small_batches", "stored"]
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """A Parquet copy in a new work folder: smaller than a checkpoint of whole texts, and read column by column."""
+    path = fresh_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def crc_bucket(column: str, buckets: int):
