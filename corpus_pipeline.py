@@ -53,8 +53,8 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document in training sequences of 4096 tokens."""
-    return pack_documents(docs, word_tokenizer(), 4096, 1)
+    """Place the tokens of every document in training sequences of 4096."""
+    return pack_documents(docs, word_tokenizer(), 4096, 1, with_ids=True)
 
 
 STAGES = [
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents below ``root`` and return the packed pieces."""
+    """Apply all stages to the documents below ``root`` and return the packed pieces with their tokens."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = fresh_work_dir(spark, "pipeline")
     for number, (name, stage) in enumerate(STAGES):

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holofoil.llm.common import materialize, small_batches
+from holofoil.llm.common import materialize, small_batches, stored
 from holofoil.llm.word_tokens import WordEncoder
 
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
 
     def run(batches):
         encoder, seen, part = WordEncoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in small_batches(batches, "text", 32_000_000):
+        for batch in small_batches(batches, "text", 4_000_000 if with_ids else 32_000_000):
             rows = []
             tokens = encoder.encode(pc.fill_null(batch.column(1), ""))
             for doc, found in zip(batch.column(0).to_pylist(), tokens, strict=True):
@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     numbers), sequence_id and offset (its place there, without gaps).  Only
     documents longer than a sequence are cut.  Repeated rows are packed as
     often as they occur; an empty table gives no rows.  ``columns`` are passed
-    to ``token_pieces``.
+    to ``token_pieces``; ``with_ids=True`` adds the tokens themselves as ``ids``.
     """
-    return pack(materialize(token_pieces(docs, tokenizer, capacity, end_id, **columns)), capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, end_id, **columns)
+    return pack(stored(pieces, "tokens") if "ids" in pieces.columns else materialize(pieces), capacity)

@@ -1,5 +1,10 @@
 """Stages of the corpus pipeline over small tables."""
 
+import zlib
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -14,3 +19,13 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(7, one), (7, one), (3, one), (None, one), (None, two), (None, two), (None, three), (7, "a text of its own")]
     got = corpus_pipeline.without_near_duplicates(spark, documents(spark, rows), "").select("doc_id", "text").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(3, one), (None, two), (None, three), (7, "a text of its own")], key=str)
+
+
+def test_sequences_hold_their_tokens(spark, tokenizer):
+    texts = {1: "It's a test, isn't it?", 2: None, 3: "word " * 5000}
+    got = corpus_pipeline.in_sequences(spark, documents(spark, texts.items()), "").orderBy("doc_id", "piece").collect()
+    plain = Tokenizer.from_file(tokenizer)
+    for doc, text in texts.items():
+        pieces = [r for r in got if r["doc_id"] == doc]
+        assert sum((r["ids"] for r in pieces), []) == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+        assert all(r["length"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in pieces)
