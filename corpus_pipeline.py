@@ -43,8 +43,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal values; the format, and so the length, of each text stays."""
-    return pseudonymise(docs.select(*COLUMNS), DEMO_KEY)
+    """Replace personal values by others of the same format, and count the characters anew."""
+    return pseudonymise(docs.select(*COLUMNS), DEMO_KEY).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,19 +17,22 @@ _HALF = {10: 18, 16: 15, 32: 12, 36: 11}
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days end on 2099-12-31
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-ISO_DATE = r"\d{4}-\d{2}-\d{2}"
-DAY_DATE = r"\d{2}[/.]\d{2}[/.]\d{4}"
+ISO_DATE = r"\d{4}-\d{1,2}-\d{1,2}"
+DAY_DATE = r"\d{1,2}[/.]\d{1,2}[/.]\d{4}"
+# What may follow a date directly: a time of day, or the mark of universal time.
+TIME = r"[Tt]\d{2}|[Zz]\b"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\d{3}[.-]\d{3}[.-]\d{4}"
-CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}"
+CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"
 SECRET = r"(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
 # Cloud access key ids: a fixed prefix and 16 characters of base 32, whose digits are those of _BASE32.
 ACCESS_KEY = r"A[KS]IA[A-Z2-7]{16}"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HEX = r"[0-9a-f]{8,}|[0-9A-F]{8,}"
 PASSWORD = rf"(?<=password=|passwd=|secret=|token=)(?:{HEX})"
-VALUE = (rf"(?<![\w.+-])(?:{EMAIL}|{ISO_DATE}|{DAY_DATE}|{SOCIAL}|{ADDRESS}|{CARD}|{SECRET}|{ACCESS_KEY}|{PASSWORD})(?![\w]|[.-]\d)"
+VALUE = (rf"(?<![\w.+-]){ISO_DATE}(?={TIME})"
+         rf"|(?<![\w.+-])(?:{EMAIL}|{ISO_DATE}|{DAY_DATE}|{SOCIAL}|{ADDRESS}|{CARD}|{SECRET}|{ACCESS_KEY}|{PASSWORD})(?![\w]|[.-]\d)"
          rf"|(?<![\w.])(?:{PHONE})(?![\w]|[.-]\d)")
 
 
@@ -112,7 +115,8 @@ def _date(value: Column, key: str) -> Column:
                   lambda n: F.date_add(first, (n["l"] * DAYS[1] + n["r"]).cast("int")))
         return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), F.call_function("date_format", new, known["form"]))
 
-    forms = F.array(*[F.lit(f) for f in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")])
+    forms = F.array(*[F.lit(f) for f in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy",
+                                         "yyyy-M-d", "d/M/yyyy", "M/d/yyyy", "d.M.yyyy")])
     read = F.transform(forms, lambda f: F.struct(F.try_to_timestamp(value, f).cast("date").alias("day"), f.alias("form")))
     return let(F.get(F.filter(read, lambda r: r["day"].isNotNull()), F.lit(0)), moved)
 
