@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holofoil.llm.common import materialize
 from holofoil.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from holofoil.llm.mixing import mix_sources
-from holofoil.llm.packing import pack_documents
+from holofoil.llm.packing import pack_documents, with_token_counts
 from holofoil.llm.pii import pseudonymise
 from holofoil.llm.queries import DEMO_KEY, word_tokenizer
 from holofoil.llm.simhash import simhash_groups
@@ -48,8 +48,9 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of small sources until they weigh up to twice their share."""
-    return mix_sources(docs.select(*COLUMNS), max_repeats=2.0).select(*COLUMNS)
+    """Repeat documents of small sources until they weigh up to twice their share of the tokens."""
+    counted = materialize(with_token_counts(docs.select(*COLUMNS), word_tokenizer()))
+    return mix_sources(counted, max_repeats=2.0, size_column="n_tokens").select(*COLUMNS)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -77,10 +77,11 @@ def source_plan(sizes: dict, budget: int | None = None, target_entropy: float |
 
 def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str = "doc_id", text_column: str = "text",
                 seed: int = 0, budget: int | None = None, target_entropy: float | None = None,
-                max_repeats: float | None = 2.0) -> DataFrame:
+                max_repeats: float | None = 2.0, size_column: str | None = None) -> DataFrame:
     """Repeat or thin out documents so that the sources have tempered weights.
 
-    A document's size is its length in UTF-8 bytes, one at least.  Every pass
+    A document's size is the value of ``size_column``, such as its number of
+    tokens, or else its length in UTF-8 bytes; one at least.  Every pass
     over a source takes its documents in a new order: keyed hashes deal them
     into blocks, and order them within a block.  Whole passes take all rows; the
     last one stops at the first document that would exceed the source's share of
@@ -92,7 +93,7 @@ def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str =
     the block in which the last pass stops is sorted as one group, so no source,
     however large, meets in one task.
     """
-    size = F.greatest(F.coalesce(F.octet_length(text_column), F.lit(0)), F.lit(1)).cast("long")
+    size = F.greatest(F.coalesce(F.col(size_column) if size_column else F.octet_length(text_column), F.lit(0)), F.lit(1)).cast("long")
     rows = docs.drop("pass").select("*", size.alias("__size"))
     stats = {r[0]: (r[1], r[2]) for r in rows.groupBy(source_column).agg(F.sum("__size"), F.count("*")).collect()}
     plan = source_plan({s: n for s, (n, _) in stats.items()}, budget, target_entropy, max_repeats)

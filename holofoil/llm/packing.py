@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from holofoil.llm.common import materialize, small_batches, stored
 from holofoil.llm.word_tokens import WordEncoder
@@ -56,6 +57,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     return rows.mapInArrow(run, schema + ", ids array<int>" * with_ids)
 
 
+def with_token_counts(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
+    """Add ``n_tokens``: how many tokens packing makes of each text, the end token included."""
+    rows = docs.drop("n_tokens")
+    names = [*rows.columns, "n_tokens"]
+
+    def run(batches):
+        encoder = WordEncoder(tokenizer)
+        for batch in small_batches(batches, text_column, 4_000_000):
+            found = encoder.encode(pc.fill_null(batch.column(names.index(text_column)), ""))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(ids) + 1 for ids in found], pa.int64())], names)
+
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("n_tokens", LongType())]))
+
+
 def fullest(room: int, counts: np.ndarray) -> dict[int, int]:
     """How many of each length fill ``room`` best: bit n of ``reach`` is set if the sum n can be made.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from holofoil.llm import language_id, quality, warc
 from holofoil.llm.chat_format import format_chats, learned_text, read_turns, text_part
+from holofoil.llm.common import stored
 from holofoil.llm.embedding_dedup import embedding_groups
 from holofoil.llm.mixing import mix_sources
-from holofoil.llm.packing import pack_documents
+from holofoil.llm.packing import pack_documents, with_token_counts
 from holofoil.llm.pii import pseudonymise
 from holofoil.llm.simhash import simhash_groups
 from holofoil.llm.topk_search import top_inner_products
@@ -56,8 +57,10 @@ def warc_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Documents repeated so that small sources weigh up to twice their share."""
-    return mix_sources(_table(spark, root, "documents"), max_repeats=2.0).select("doc_id", "source", "pass")
+    """Documents repeated so that small sources weigh up to twice their share of the tokens."""
+    docs = with_token_counts(_table(spark, root, "documents").select("doc_id", "source", "text"), word_tokenizer())
+    mixed = mix_sources(stored(docs.drop("text"), "tokens"), max_repeats=2.0, size_column="n_tokens")
+    return mixed.select("doc_id", "source", "pass")
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

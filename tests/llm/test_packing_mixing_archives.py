@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holofoil.llm.mixing import entropy, find_exponent, mix_sources, tempered
-from holofoil.llm.packing import fullest, pack_documents, plan_bins
+from holofoil.llm.packing import fullest, pack_documents, plan_bins, with_token_counts
+from holofoil.llm.queries import mixed_sources
 from holofoil.llm.warc import captures, page_of, read_records, write_warc
 
 
@@ -70,6 +71,14 @@ def test_mix_keeps_rows_and_budget(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mix_weighs_tokens(spark, scratch_dir, tokenizer):
+    # As many tokens in both sources, but over three times the bytes in one: neither needs repeating.
+    rows = [(i, "the " * 50 if i % 2 else "international " * 50, "short" if i % 2 else "long") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert {r["n_tokens"] for r in with_token_counts(spark.read.parquet(f"{scratch_dir}/documents.parquet"), tokenizer).collect()} == {51}
+    assert sorted(r["doc_id"] for r in mixed_sources(spark, scratch_dir).collect()) == list(range(400))
+
+
 def test_archives_round_trip(spark, scratch_dir):
     same = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 9
     pages = [(3, "http://a/ b", same), (1, None, same), (2, "u", None), (4, "u", "short"), (5, "u", "short"), (-6, "u", "z" * 99_999)]
