@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from holofoil.llm.common import materialize
 
 
+# Columns that order the rows of a mixed source.
+ORDER = {"pass": "int", "block": "long", "block_key": "long"}
+
+
 def tempered(shares: dict, exponent: float) -> dict:
     """Weights in proportion to ``share ** exponent``."""
     top = max(shares.values())
@@ -85,28 +89,33 @@ def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str =
     over a source takes its documents in a new order: keyed hashes deal them
     into blocks, and order them within a block.  Whole passes take all rows; the
     last one stops at the first document that would exceed the source's share of
-    the budget.  A null source is a source of its own.  Columns other than
-    ``pass`` (0, 1, ...) are those of ``docs``; repeated rows count as often as
-    they occur.
+    the budget.  A null source is a source of its own.  The columns are those of
+    ``docs`` and ``pass`` (0, 1, ...), ``block`` and ``block_key``: sorted by
+    these three, a source's rows are in the order of its passes.  Repeated rows
+    count as often as they occur.
 
     A source of n documents has about sqrt(n) blocks of sqrt(n) documents.  Only
     the block in which the last pass stops is sorted as one group, so no source,
     however large, meets in one task.
     """
     size = F.greatest(F.coalesce(F.col(size_column) if size_column else F.octet_length(text_column), F.lit(0)), F.lit(1)).cast("long")
-    rows = docs.drop("pass").select("*", size.alias("__size"))
+    rows = docs.drop(*ORDER).select("*", size.alias("__size"))
     stats = {r[0]: (r[1], r[2]) for r in rows.groupBy(source_column).agg(F.sum("__size"), F.count("*")).collect()}
     plan = source_plan({s: n for s, (n, _) in stats.items()}, budget, target_entropy, max_repeats)
     if not plan:
-        return rows.select(*docs.drop("pass").columns, F.lit(0).alias("pass"))
+        return rows.select(*docs.drop(*ORDER).columns, *[F.lit(0).cast(t).alias(c) for c, t in ORDER.items()])
     # One row for each source; their number is bounded by what the driver plans above.
     targets = docs.sparkSession.createDataFrame(
         [(s, plan[s] // n, plan[s] % n, math.isqrt(count)) for s, (n, count) in stats.items()],
         StructType([StructField("__source", docs.schema[source_column].dataType), StructField("__full", LongType()),
                     StructField("__rest", LongType()), StructField("__blocks", LongType())]))
+
+    def key(number: str) -> Column:
+        """Deals and orders the documents of one pass; the last pass has the number ``__full``."""
+        return F.xxhash64(id_column, F.col(number).cast("long"), F.lit(seed))
+
     keyed = (rows.join(F.broadcast(targets), F.col(source_column).eqNullSafe(F.col("__source"))).drop("__source")
-             .withColumn("__key", F.xxhash64(id_column, "__full", F.lit(seed)))
-             .withColumn("__block", F.pmod("__key", "__blocks")))
+             .withColumn("__key", key("__full")).withColumn("__block", F.pmod("__key", "__blocks")))
     sums = keyed.groupBy(F.col(source_column).alias("__source"), "__block", "__rest").agg(F.sum("__size").alias("__sum"))
     earlier = Window.partitionBy("__source").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     # The last pass takes whole blocks up to the one that its end falls into: one per source.
@@ -119,4 +128,6 @@ def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str =
     whole = dealt.filter("__block <> __cut").withColumn("__fits", F.col("__block") < F.col("__cut"))
     passes = F.col("__full") + F.col("__fits").cast("int")
     return (whole.unionByName(last).withColumn("__passes", passes).filter("__passes > 0")
-            .select(*rows.drop("__size").columns, F.explode(F.sequence(F.lit(0), (F.col("__passes") - 1).cast("int"))).alias("pass")))
+            .withColumn("pass", F.explode(F.sequence(F.lit(0), (F.col("__passes") - 1).cast("int"))))
+            .withColumn("block_key", key("pass")).withColumn("block", F.pmod("block_key", "__blocks"))
+            .select(*rows.drop("__size").columns, *ORDER))

@@ -60,7 +60,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Documents repeated so that small sources weigh up to twice their share of the tokens."""
     docs = with_token_counts(_table(spark, root, "documents").select("doc_id", "source", "text"), word_tokenizer())
     mixed = mix_sources(stored(docs.drop("text"), "tokens"), max_repeats=2.0, size_column="n_tokens")
-    return mixed.select("doc_id", "source", "pass")
+    return mixed.select("doc_id", "source", "pass", "block", "block_key")
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

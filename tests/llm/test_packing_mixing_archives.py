@@ -71,6 +71,16 @@ def test_mix_keeps_rows_and_budget(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_every_pass_has_its_own_order(spark):
+    docs = spark.createDataFrame([(i, "x" * 10, "one") for i in range(400)], "doc_id long, text string, source string")
+    rows = mix_sources(docs, budget=10_000).orderBy("pass", "block", "block_key").collect()
+    first, second, last = ([r["doc_id"] for r in rows if r["pass"] == n] for n in range(3))
+    assert sorted(first) == sorted(second) == list(range(400)) and first != second and len(last) == 200
+    # The last pass is the start of what would be a whole one.
+    whole = mix_sources(docs, budget=12_000).filter("pass = 2").orderBy("block", "block_key").collect()
+    assert [r["doc_id"] for r in whole][:200] == last
+
+
 def test_mix_weighs_tokens(spark, scratch_dir, tokenizer):
     # As many tokens in both sources, but over three times the bytes in one: neither needs repeating.
     rows = [(i, "the " * 50 if i % 2 else "international " * 50, "short" if i % 2 else "long") for i in range(400)]
