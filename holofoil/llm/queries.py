@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,10 @@ from holofoil.llm.mixing import mix_sources
 from holofoil.llm.packing import pack_documents, with_token_counts
 from holofoil.llm.pii import pseudonymise
 from holofoil.llm.simhash import simhash_groups
+from holofoil.llm.substring_dedup import remove_repeats
+from holofoil.llm.token_alignment import align_tokens
 from holofoil.llm.topk_search import top_inner_products
+from holofoil.llm.vector_codes import codebook_text, compress_vectors, with_label_errors
 from holofoil.session import fresh_work_dir
 
 # Keeps pseudonyms linked between runs; a real deployment passes its own secret.
@@ -103,3 +107,26 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def exact_top_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_inner_products(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages of 50 words or more that an earlier document holds."""
+    found = remove_repeats(_table(spark, root, "documents"), words=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all documents in a byte-level and a piece vocabulary, aligned with each other."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align_tokens(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                         os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as eight 4-bit codes, with the error of each vector and label."""
+    codes, books = compress_vectors(_table(spark, root, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    pairs = F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return with_label_errors(codes).select(
+        "vec_id", F.when(F.col("code").isNotNull(), F.array_join(pairs, "")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(codebook_text(books).encode()).hexdigest()).alias("codebooks_sha256"))

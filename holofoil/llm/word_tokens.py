@@ -21,7 +21,7 @@ PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 LETTER_THEN_MARK = r"(\p{L})([^\s\p{L}\p{N}\p{M}'])"
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """The byte that each character stands for in byte-level vocabularies: printable ones stand for themselves."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
@@ -42,7 +42,7 @@ class WordEncoder:
         self.by_word = settings["model"].get("end_of_word_suffix") == "</w>"
         if not self.by_word:
             return
-        chars = _byte_of_char()
+        chars = byte_of_char()
         ranks = {}
         for token, number in settings["model"]["vocab"].items():
             if token not in self.control:
