@@ -109,9 +109,9 @@ def _find_seeds(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     """One row per seed of every text, in rows (seed, reach, doc, body, start, windows)."""
     def run(batches):
         hasher = Hasher()
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "whole_text", BATCH_BYTES):
             owners, found = [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
+            for i, text in enumerate(batch.column("whole_text").to_pylist()):
                 words = split_words(text)
                 if len(words) >= window:
                     found.append(seeds_of(hasher, words, window, seed_words))
@@ -131,9 +131,9 @@ def _windows_around(docs: DataFrame, places: DataFrame, window: int) -> DataFram
     """The windows at ``places`` (doc, body, seed, start, windows) as rows (seed, content, doc, body, start)."""
     def run(batches):
         hasher = Hasher()
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "whole_text", BATCH_BYTES):
             rows = []
-            for text, doc, body, spots in zip(*(batch.column(c).to_pylist() for c in ("text", "doc", "body", "spots")), strict=True):
+            for text, doc, body, spots in zip(*(batch.column(c).to_pylist() for c in ("whole_text", "doc", "body", "spots")), strict=True):
                 sums = hasher.sums(split_words(text))
                 counts = np.array([s["windows"] for s in spots])
                 ends = np.cumsum(counts)
@@ -146,16 +146,16 @@ def _windows_around(docs: DataFrame, places: DataFrame, window: int) -> DataFram
                                                  ["seed", "content", "doc", "body", "start"])
 
     spots = places.groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "start", "windows")).alias("spots"))
-    return (docs.join(spots, ["doc", "body"]).select("text", "doc", "body", "spots")
+    return (docs.join(spots, ["doc", "body"]).select("whole_text", "doc", "body", "spots")
             .mapInArrow(run, "seed long, content long, doc long, body long, start int"))
 
 
 def repeated_windows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     """Runs of windows that also start in a document with a smaller id, as rows (doc, body, start, windows).
 
-    ``docs`` holds doc, body (a hash of the text) and text.  Rows can occur more than once.
+    ``docs`` holds doc (not null), body (a hash of the text) and whole_text.  Rows can occur more than once.
     """
-    places = stored(_find_seeds(docs.filter("doc IS NOT NULL"), window, seed_words), "seeds")
+    places = stored(_find_seeds(docs, window, seed_words), "seeds")
     shared = places.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
     joined = materialize(places.join(shared.select("seed"), "seed"))
     first = joined.groupBy("seed", "reach").agg(F.min("doc").alias("first"))
@@ -164,7 +164,7 @@ def repeated_windows(docs: DataFrame, window: int, seed_words: int) -> DataFrame
     # A seed whose reach is the same everywhere needs no closer look.
     varied = known.groupBy("seed").agg(F.min("reach").alias("low"), F.max("reach").alias("high")).filter("low < high")
     unsettled = known.filter("doc = first").join(varied.select("seed"), "seed")
-    around = materialize(_windows_around(docs, unsettled, window))
+    around = _windows_around(docs, unsettled, window)
     again = around.groupBy("seed", "content").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     partial = around.join(again.drop("last"), ["seed", "content"]).filter("doc > first")
     return copies.unionByName(partial.select("doc", "body", "start", F.lit(1).alias("windows")))
@@ -184,14 +184,16 @@ def remove_repeats(docs: DataFrame, words: int = 50, seed_words: int = 20, id_co
     in words.  ``seed_words`` must be below ``words``; it changes the cost only.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(text_column).alias("body"),
-                       F.col(text_column).alias("text"))
-    runs = repeated_windows(rows, words, seed_words)
+                       F.col(text_column).alias("whole_text"))
+    known = rows.filter("doc IS NOT NULL")
+    # Texts are shuffled once: this plan joins them three times by the same keys, and Spark reuses the exchange.
+    runs = repeated_windows(known, words, seed_words)
     spans = runs.groupBy("doc", "body").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
 
     def run(batches):
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "whole_text", BATCH_BYTES):
             texts, sizes, gone, removed = [], [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("whole_text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 found = split_words(text)
                 keep = np.ones(len(found), bool)
                 for span in spans or []:
@@ -207,6 +209,7 @@ def remove_repeats(docs: DataFrame, words: int = 50, seed_words: int = 20, id_co
                  pa.array(gone, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 ["doc", "text", "n_words", "n_removed", "removed"])
 
-    found = (rows.join(spans, ["doc", "body"], "left").select("doc", "text", "spans")
+    unknown = rows.filter("doc IS NULL").select("doc", "whole_text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    found = (known.join(spans, ["doc", "body"], "left").select("doc", "whole_text", "spans").unionByName(unknown)
              .mapInArrow(run, "doc long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"))
     return found.withColumnsRenamed({"doc": id_column, "text": text_column})
