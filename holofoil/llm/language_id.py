@@ -18,10 +18,12 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from holofoil.llm.common import small_batches
 
 UNKNOWN = "und"
-# Codes of characters: nothing (after a text's end), a run of non-letters, a letter outside the learned texts.
+# Codes of bytes: nothing (after a text's end), a run of non-letters, a byte that no learned text has.
 END, GAP, OTHER = 0, 1, 2
-# Texts are parsed in stretches of this many characters, many at a time; a stretch starts a new phrase.
+# Texts are parsed in stretches of this many bytes, many at a time; a stretch starts a new phrase.
 STRETCH = 512
+# A learned text above its share of the budget is represented by this many stretches from all over it.
+EXCERPTS = 8
 _NEW_PHRASE = 1 << 30
 
 
@@ -63,37 +65,69 @@ def _parser(codes: np.ndarray, symbols: int) -> np.ndarray:
     return table.ravel().astype(np.int32)
 
 
+def shares(sizes: list[int], budget: int) -> list[int]:
+    """How much each text may use so that together they use up to ``budget``: what short ones leave goes to longer ones."""
+    given, left = [0] * len(sizes), budget
+    order = sorted(range(len(sizes)), key=sizes.__getitem__)
+    for done, i in enumerate(order):
+        given[i] = min(sizes[i], left // (len(sizes) - done))
+        left -= given[i]
+    return given
+
+
+def excerpt(codes: np.ndarray, size: int) -> np.ndarray:
+    """``size`` codes of a text: all of it, or evenly spaced stretches with gaps between them."""
+    if len(codes) <= size:
+        return codes
+    length = size // EXCERPTS - 1
+    if length < 1:
+        return codes[:size]
+    starts = np.linspace(0, len(codes) - length, EXCERPTS).astype(int)
+    return np.concatenate([np.append(codes[s:s + length], np.uint8(GAP)) for s in starts])
+
+
+_LETTER = np.zeros(0x110000, bool)
+
+
+def _is_letter() -> np.ndarray:
+    if not _LETTER.any():
+        _LETTER[[i for i in range(0x110000) if chr(i).isalpha()]] = True
+    return _LETTER
+
+
+def letter_bytes(text: str) -> tuple[np.ndarray, int]:
+    """UTF-8 bytes of the lower-cased text with one blank for each run of non-letters, and its number of letters."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _is_letter()[points]
+    kept = np.where(letter, points, 32)[letter | np.append(True, letter[:-1])[:len(letter)]]
+    return np.frombuffer(kept.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8), int(letter.sum())
+
+
 class LanguageModel:
-    """Parsers for each language, and the character codes they share."""
+    """Parsers for each language, and the codes of bytes that they share."""
 
     def __init__(self, codes: np.ndarray, names: list[str], parsers: list[np.ndarray], cost: list[float]):
         self.codes, self.names, self.parsers, self.cost = codes, names, parsers, cost
 
     @classmethod
-    def learn(cls, samples: dict[str, list[str]], letters: int, letters_per_text: int) -> LanguageModel:
-        """A model of each language from the first ``letters_per_text`` characters of its texts, ``letters`` in all."""
-        table = np.full(0x110000, GAP, np.uint8)
-        table[[i for i in range(0x110000) if chr(i).isalpha()]] = OTHER
-        seen: dict[str, int] = {}
-        for text in (t for texts in samples.values() for t in texts):
-            for char in filter(str.isalpha, text.lower()):
-                seen[char] = seen.get(char, 0) + 1
-        common = sorted(seen, key=lambda c: (-seen[c], c))[:250]
-        table[[ord(c) for c in common]] = np.arange(OTHER + 1, OTHER + 1 + len(common))
+    def learn(cls, samples: dict[str, list[str]], budget: int) -> LanguageModel:
+        """A model of each language from ``budget`` bytes of its texts, shared among all of them."""
+        read = {name: [letter_bytes(t)[0] for t in texts] for name, texts in sorted(samples.items())}
+        seen = np.unique(np.concatenate([t for texts in read.values() for t in texts] or [np.zeros(0, np.uint8)]))
+        seen = seen[seen != 32]
+        table = np.full(256, OTHER, np.uint8)
+        table[seen] = np.arange(OTHER + 1, OTHER + 1 + len(seen))
+        table[32] = GAP
         model = cls(table, [], [], [])
-        for name, texts in sorted(samples.items()):
-            known = np.concatenate([np.append(model.encode(t)[:letters_per_text], GAP) for t in texts])[:letters]
+        for name, texts in read.items():
+            parts = zip(texts, shares([len(t) for t in texts], budget), strict=True)
+            known = np.concatenate([np.append(excerpt(table[t], n), np.uint8(GAP)) for t, n in parts])
             if (known > GAP).any():
                 model.names.append(name)
-                model.parsers.append(_parser(known, OTHER + 1 + len(common)))
+                model.parsers.append(_parser(known, OTHER + 1 + len(seen)))
                 model.cost.append(float(np.log2(len(known) + 1)))
         return model
 
-    def encode(self, text: str) -> np.ndarray:
-        """Codes of the lower-cased text, runs of non-letters as one."""
-        codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
-        return codes[(codes != GAP) | (np.append(OTHER, codes[:-1]) != GAP)]
-
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """How many phrases each encoded text takes in each language."""
         pieces = [-(-len(t) // STRETCH) for t in texts]
@@ -116,10 +150,10 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[float]]:
         """Best language, its weight among all, and the letters that one of its phrases covers on average."""
-        encoded = [self.encode(t) for t in texts]
-        letters = np.array([int((e > GAP).sum()) for e in encoded])
         if not self.parsers or not len(texts):
             return [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
+        read = [letter_bytes(t) for t in texts]
+        encoded, letters = [self.codes[data] for data, _ in read], np.array([n for _, n in read])
         counts = self.phrases(encoded)
         bits = counts * np.array(self.cost)
         best = bits.argmin(axis=1)
@@ -131,20 +165,31 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
-                    texts: int = 64, letters: int = 24_000) -> LanguageModel:
-    """Learn from up to ``texts`` documents of each language, ``letters`` characters in all.
+                    texts: int = 64, budget: int = 24_000) -> LanguageModel:
+    """Learn from up to ``texts`` documents of each language, ``budget`` bytes in all.
 
-    This bounded sample is drawn by a hash of the id.  Rows without text or label teach nothing.
+    This bounded sample is drawn by a hash of id and text, so repeated rows count once and
+    the id may be missing.  A language with few or short texts still uses the whole budget
+    if it has as much.  Long texts are cut to stretches on the executors before they are
+    collected.  Rows without text or label teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    keys = (docs.select(F.col(id_column).alias("id"), F.col(label_column).alias("lang"), F.col(text_column).alias("text"))
-            .filter("lang IS NOT NULL AND text IS NOT NULL"))
-    picked = keys.select("id", "lang").withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= texts)
-    chosen = [r["id"] for r in picked.select("id").collect()]
+    rows = docs.select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"),
+                       F.xxhash64(id_column, text_column).alias("key")).filter("lang IS NOT NULL AND text IS NOT NULL")
+    order = Window.partitionBy("lang").orderBy("key")
+    # Ranks by aggregation first: rows that are the same in every column must not fill the sample.
+    picked = (rows.groupBy("lang", "key").agg(F.lit(1)).select("lang", "key")
+              .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= texts))
+    chosen = [r["key"] for r in picked.select("key").collect()]
+    if not chosen:
+        return LanguageModel.learn({}, budget)
+    size, length = F.length("text"), budget // EXCERPTS
+    parts = [F.substring("text", (1 + (size - length) * i / (EXCERPTS - 1)).cast("int"), F.lit(length)) for i in range(EXCERPTS)]
+    short = F.when(size <= budget, F.col("text")).otherwise(F.concat_ws("\n", *parts))
     samples: dict[str, list[str]] = {}
-    for row in keys.filter(F.col("id").isin(chosen)).orderBy("lang", F.xxhash64("id"), "text").collect() if chosen else []:
+    found = rows.filter(F.col("key").isin(chosen)).groupBy("lang", "key").agg(F.min(short).alias("text"))
+    for row in found.orderBy("lang", "key").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
-    return LanguageModel.learn(samples, letters, max(1, letters // texts))
+    return LanguageModel.learn(samples, budget)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

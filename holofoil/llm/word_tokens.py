@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
-# Where the tokenizer always splits; apostrophes may start a contraction, and combining marks belong to their letter.
-LETTER_THEN_MARK = r"(\p{L})([^\s\p{L}\p{N}\p{M}'])"
+# Where the tokenizer always splits. Apostrophes may start a contraction, and other letters can change when texts are normalised.
+LETTER_THEN_MARK = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 def byte_of_char() -> dict[str, int]:

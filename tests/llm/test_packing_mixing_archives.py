@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from holofoil.llm.mixing import entropy, find_exponent, mix_sources, tempered
 from holofoil.llm.packing import fullest, pack_documents, plan_bins, with_token_counts
 from holofoil.llm.queries import mixed_sources
 from holofoil.llm.warc import captures, page_of, read_records, write_warc
+from holofoil.llm.word_tokens import WordEncoder
 
 
 def test_packed_tokens_are_those_of_the_tokenizer(spark, tokenizer):
@@ -105,3 +107,11 @@ def test_archives_round_trip(spark, scratch_dir):
             assert bytes(row["block"]).endswith(b"\r\n\r\n" + data)
     write_warc(table.limit(0), f"{scratch_dir}/none")
     assert captures(read_records(spark, f"{scratch_dir}/none")).collect() == []
+
+
+def test_ids_next_to_every_letter(tokenizer):
+    letters = [chr(i) for i in range(0x80, 0x2FFFF) if chr(i).isalpha() and not 0x3400 <= i < 0xD800 and i < 0x20000]
+    texts = [f"{c}. a{c}! {c}a, .{c}a? ({c})" for c in letters]
+    plain = [e.ids for e in Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    found = WordEncoder(tokenizer).encode(pa.array(texts))
+    assert [c for c, a, b in zip(letters, plain, found, strict=True) if a != b.tolist()] == []
