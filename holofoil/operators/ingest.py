@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from holofoil.functions.calendar import day_range
 from holofoil.operators.catalog import catalog_import, uncached_groups, upsert_products
-from holofoil.operators.history import dedup_history, is_numeric_folder, normalize_archive
+from holofoil.operators.dedup import latest_per_key
+from holofoil.operators.history import (
+    HISTORY_KEY,
+    ORDER_COLUMNS,
+    PRICE_COLUMNS,
+    dedup_history,
+    is_numeric_folder,
+    normalize_archive,
+)
 
 
 def high_water_mark(history: DataFrame) -> Column:
@@ -42,16 +50,21 @@ def pending_dates(history: DataFrame, as_of: dt.date, first_date: dt.date, backf
     return days.join(history.select("date").distinct(), "date", "left_anti").orderBy("date")
 
 
-def archive_rows_for(archive: DataFrame, dates: DataFrame) -> DataFrame:
+def archive_rows_of(archive: DataFrame, days: list[dt.date]) -> DataFrame:
     """Archive rows of the given days.
 
-    The days are a calendar-sized list, so they are fetched first and reach
-    the scan as literals, which skips the files and row groups of other days.
+    The days are a calendar-sized list that reaches the scan as literals,
+    which skips the files and row groups of other days.
     """
-    days = [row["date"] for row in dates.select("date").collect()]
     return archive.filter(F.col("archive_date").isin(days) if days else F.lit(False))
 
 
+def counted_history(archive: DataFrame) -> DataFrame:
+    """De-duplicated history rows, each with the number of ``listings`` that it stands for."""
+    return latest_per_key(normalize_archive(archive), HISTORY_KEY, ORDER_COLUMNS, ["group_id", *PRICE_COLUMNS, *ORDER_COLUMNS],
+                          extra={"listings": F.count(F.lit(1))})
+
+
 def load_counts(archive: DataFrame) -> DataFrame:
     """Valid rows per archive date before de-duplication, and distinct keys among them."""
     rows = normalize_archive(archive)

@@ -68,6 +68,11 @@ def upsert_inventory(inventory_raw: DataFrame, picks: DataFrame) -> DataFrame:
     return kept.unionByName(chosen)
 
 
+def as_text(inventory: DataFrame) -> DataFrame:
+    """A stored inventory in the form of an inventory file, whose numbers are text."""
+    return inventory.withColumns({c: F.col(c).cast("string") for c in ("qty", "sticker_price", "market_price")})
+
+
 def tracked_items(watchlist: DataFrame, inventory_raw: DataFrame) -> DataFrame:
     """One row per product key over both lists; the watchlist row wins.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holofoil.functions.classify import era, product_type
+from holofoil.functions.formatting import money
 from holofoil.functions.text import attribute, product_key
 from holofoil.operators import catalog as cat
 from holofoil.operators.dedup import earliest_per_key
 from holofoil.operators.ingest import updated_catalog
 from holofoil.operators.prices import first_live_rows, live_first_prices as first_prices_of
+from holofoil.operators.ranking import row_number_by
 from holofoil.operators.search import find_in_group, search, select_groups
 from holofoil.plans.common import (
     ERA_OF_SET_NAME_SQL,
@@ -31,7 +34,7 @@ from holofoil.plans.common import (
 from holofoil.session import fresh_work_dir, materialize
 from holofoil.sources.csvfiles import write_csv
 from holofoil.sources.tables import read_table
-from holofoil.sources.warehouse import publish_table, scan_products
+from holofoil.sources.warehouse import scan_products, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,20 +42,20 @@ logger = logging.getLogger(__name__)
 DEFAULT_SET_NAME = "SV: Vanguard Promo Cards"
 
 
-def catalog_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def catalog_import(spark: SparkSession, root: str, target: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Add the earliest catalog of each priced group to the products table in the folder ``target``.
 
     Groups with stored products are left alone.  Without ``target`` a new table is made.
     """
     path = f"{target or fresh_work_dir(spark, 'catalog')}/products"
     updated = updated_catalog(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"),
-                              scan_products(spark, path), history_groups(spark, root))
-    return publish_table(updated, path)
+                              scan_products(spark, path), history_groups(spark, root, as_of))
+    return write_table(updated, path)
 
 
 def catalog_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replace the products table in ``target`` (default: a new folder) by every product's newest listing."""
-    return publish_table(refreshed_catalog(spark, root), f"{target or fresh_work_dir(spark, 'catalog')}/products")
+    return write_table(refreshed_catalog(spark, root), f"{target or fresh_work_dir(spark, 'catalog')}/products")
 
 
 def catalog_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -83,9 +86,9 @@ def group_eras(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_groups").select("group_id", "name", era("name").alias("era"))
 
 
-def uncatalogued_products(spark: SparkSession, root: str) -> DataFrame:
+def uncatalogued_products(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Products with price history but no catalog entry, with their history's span and size."""
-    history = landed_history(spark, root)
+    history = landed_history(spark, root, as_of)
     catalogued = read_table(spark, root, "product_feed").select("product_id")
     spans = history.groupBy("product_id").agg(
         F.min("date").alias("first_date"),
@@ -124,12 +127,12 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(changed)
 
 
-def group_coverage(spark: SparkSession, root: str) -> DataFrame:
+def group_coverage(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Per set: listed in the groups feed, catalogued, live-priced and historical product counts."""
     groups = read_table(spark, root, "card_groups")
     feed = read_table(spark, root, "product_feed")
     live = read_table(spark, root, "live_prices").filter(F.col("product_id").isNotNull())
-    history = landed_history(spark, root)
+    history = landed_history(spark, root, as_of)
     catalogued = refreshed_catalog(spark, root)
 
     live_pairs = live.select("group_id", "product_id").distinct()
@@ -176,6 +179,16 @@ def search_catalog(spark: SparkSession, root: str, term: str = "bit", max_sets:
     return search(select_groups(groups, None, max_sets), refreshed_catalog(spark, root), first_prices(spark, root), term)
 
 
+def search_view(spark: SparkSession, root: str, term: str = "bit", max_sets: int = 40) -> DataFrame:
+    """The search results as displayed: in feed order, prices as text."""
+    places = read_table(spark, root, "card_groups").groupBy("group_id").agg(F.min("pos").alias("group_pos"))
+    listed = cat.newest_listings(read_table(spark, root, "product_feed")).select("product_id", "pos")
+    found = search_catalog(spark, root, term, max_sets).join(places, "group_id").join(listed, "product_id")
+    ranked = row_number_by(found, ["group_pos", "group_id", "pos", "product_id"], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "name", "set_name", "number", "rarity", "finish",
+                         money("market_price").alias("market_text"), money("low_price").alias("low_text"), "group_id", "product_id")
+
+
 def search_by_set(spark: SparkSession, root: str, set_filter: str = "sv", term: str = "ex") -> DataFrame:
     """Search names in every set whose name contains a filter, ignoring the set cap."""
     groups = read_table(spark, root, "card_groups")
@@ -269,10 +282,10 @@ def colliding_product_keys(spark: SparkSession, root: str) -> DataFrame:
     return stats.filter(F.col("products") >= 2)
 
 
-def catalog_import_contested(spark: SparkSession, root: str) -> DataFrame:
+def catalog_import_contested(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Products that the first catalogs of several groups list, and the group whose row an import keeps."""
     feed = read_table(spark, root, "product_feed").unionByName(read_table(spark, root, "shared_listings"))
-    return cat.contested_listings(feed, history_groups(spark, root))
+    return cat.contested_listings(feed, history_groups(spark, root, as_of))
 
 
 def live_deals(spark: SparkSession, root: str, min_price: float = 10.0, min_discount: float = 10.0) -> DataFrame:
@@ -370,6 +383,15 @@ FROM matches m LEFT JOIN live_first l ON l.group_id = m.group_id AND l.product_i
 
 SEARCH_CATALOG_SQL = _search_sql("SELECT group_id, name FROM card_groups ORDER BY pos, group_id LIMIT 40", "bit")
 
+SEARCH_VIEW_SQL = f"""WITH found AS ({SEARCH_CATALOG_SQL}),
+newest_pos AS (SELECT product_id, pos FROM product_feed
+               QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, pos DESC) = 1),
+places AS (SELECT group_id, MIN(pos) AS group_pos FROM card_groups GROUP BY group_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY group_pos, group_id, pos, product_id) AS INT) AS rank, name, set_name, number, rarity, finish,
+       COALESCE('$' || format('{{:,.2f}}', market_price), '—') AS market_text,
+       COALESCE('$' || format('{{:,.2f}}', low_price), '—') AS low_text, group_id, product_id
+FROM found JOIN places USING (group_id) JOIN newest_pos USING (product_id)"""
+
 SEARCH_BY_SET_SQL = _search_sql("SELECT group_id, name FROM card_groups WHERE contains(lower(name), 'sv')", "ex")
 
 FIND_PRODUCTS_SQL = f"""WITH {NEWEST_LISTING_SQL}

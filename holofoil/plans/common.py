@@ -15,37 +15,47 @@ from holofoil.sources.tables import read_table
 
 # The archive starts on this date; the importer never visits earlier days.
 FIRST_ARCHIVE_DATE = dt.date(2024, 2, 8)
-# The day the landed live feed was fetched; jobs treat it as "today".
-AS_OF = dt.date(2025, 4, 1)
 
 
-def landed_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The price history an import through ``as_of`` would store."""
+def live_day(spark: SparkSession, root: str) -> dt.date | None:
+    """The day the landed live feed was fetched, which jobs on current prices treat as today."""
+    return read_table(spark, root, "live_prices").agg(F.to_date(F.max("fetched_at"))).first()[0]
+
+
+def landed_history(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The price history an import through ``as_of`` (default: of all that has landed) would store."""
     return build_history(read_table(spark, root, "price_archive"), FIRST_ARCHIVE_DATE, as_of)
 
 
-def landed_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def _archive_through(spark: SparkSession, root: str, as_of: dt.date | None) -> DataFrame:
+    """Archive rows of the days that an import through ``as_of`` visits."""
+    archive = read_table(spark, root, "price_archive").filter(F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE))
+    return archive if as_of is None else archive.filter(F.col("archive_date") <= F.lit(as_of))
+
+
+def landed_dates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The dates that the history through ``as_of`` has rows for, without building it."""
-    archive = read_table(spark, root, "price_archive").filter(is_valid_archive_row())
-    return (archive.filter((F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE)) & (F.col("archive_date") <= F.lit(as_of)))
+    return (_archive_through(spark, root, as_of).filter(is_valid_archive_row())
             .select(F.col("archive_date").alias("date")).distinct())
 
 
-def history_groups(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """(group_id, date) of every history row.
+def history_groups(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The distinct (group_id, date) pairs of the history's rows, without building it.
 
-    The winner of each history key is picked over a narrow struct
-    (landed_at, pos, group_id): the same rule as the full history, but
-    without carrying prices through the shuffle.
+    A product that only one group lists gives that group a history row on each of its
+    dates, so these rows are only grouped.  The few products that several groups list are
+    de-duplicated, because each key goes to the group that landed last.
     """
-    archive = read_table(spark, root, "price_archive")
-    archive = archive.filter((F.col("archive_date") >= F.lit(FIRST_ARCHIVE_DATE)) & (F.col("archive_date") <= F.lit(as_of)))
-    rows = normalize_archive(archive).select(*HISTORY_KEY, *ORDER_COLUMNS, "group_id")
-    return latest_per_key(rows, HISTORY_KEY, ORDER_COLUMNS, ["group_id"]).select("group_id", "date")
+    rows = normalize_archive(_archive_through(spark, root, as_of)).select(*HISTORY_KEY, *ORDER_COLUMNS, "group_id")
+    shared = (rows.groupBy("product_id").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+              .filter("low < high").select("product_id"))
+    sole = rows.join(shared, "product_id", "left_anti").select("group_id", "date")
+    won = latest_per_key(rows.join(shared, "product_id", "left_semi"), HISTORY_KEY, ORDER_COLUMNS, ["group_id"])
+    return sole.unionByName(won.select("group_id", "date")).distinct()
 
 
 def imported_catalog(spark: SparkSession, root: str, history: DataFrame | None = None,
-                     as_of: dt.date = AS_OF) -> DataFrame:
+                     as_of: dt.date | None = None) -> DataFrame:
     """The products table the importer builds for the groups its history saw."""
     groups_seen = history_groups(spark, root, as_of) if history is None else history
     return catalog_import(read_table(spark, root, "product_feed"), read_table(spark, root, "card_groups"),

@@ -4,28 +4,40 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from holofoil.operators import ingest as ing
-from holofoil.operators.history import dedup_history, normalize_archive
 from holofoil.plans.common import (
-    AS_OF,
     FIRST_ARCHIVE_DATE,
     HISTORY_SQL,
     IMPORTED_CATALOG_SQL,
     imported_catalog,
     landed_history,
 )
-from holofoil.schemas import HISTORY_COLUMNS, PRODUCTS
+from holofoil.schemas import HISTORY_COLUMNS, PRODUCT_COLUMNS
 from holofoil.session import fresh_work_dir
 from holofoil.sources import warehouse
 from holofoil.sources.tables import read_table
 
-# The last archive date the audits look for (the day before the live feed).
-LAST_ARCHIVE_DATE = dt.date(2025, 3, 31)
+
+def last_archive_date(spark: SparkSession, root: str) -> dt.date:
+    """The newest landed archive date, up to which imports and audits look by default."""
+    return read_table(spark, root, "price_archive").agg(F.max("archive_date")).first()[0] or FIRST_ARCHIVE_DATE
+
+
+
+# History as staged: with the number of listings behind each row, and the publishing step.
+STAGED_HISTORY = StructType([*warehouse.STORED_HISTORY, StructField("listings", LongType()), StructField("step", IntegerType())])
+# Steps that an import has begun but not finished: "history" for a date that may be stored in part, "catalog" if the
+# catalogs of new groups are still to be stored.
+OPEN_STEPS = StructType([StructField("step", StringType()), StructField("date", DateType())])
+# History is published in steps of so many calendar days.
+DAYS_PER_STEP = 200
 
 
 @dataclass
@@ -40,6 +52,20 @@ class ImportResult:
     stats: DataFrame
 
 
+def note_open_steps(spark: SparkSession, warehouse_dir: str, dates: Iterable[dt.date], catalog: bool) -> None:
+    """Store what is left to do, in place of what was noted before."""
+    steps = [("history", day) for day in sorted(dates)] + [("catalog", None)] * catalog
+    rows = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(day).cast("date").alias("date")) for step, day in steps])
+    noted = spark.range(0, 1, 1, 1).select(F.inline(rows)) if steps else spark.createDataFrame([], OPEN_STEPS)
+    warehouse.write_table(noted, f"{warehouse_dir}/open-steps")
+
+
+def open_steps(spark: SparkSession, warehouse_dir: str) -> tuple[set[dt.date], bool]:
+    """Dates that a stopped import may have stored in part, and whether its catalog step is still due."""
+    rows = warehouse.scan_table(spark, f"{warehouse_dir}/open-steps", OPEN_STEPS).collect()
+    return {r["date"] for r in rows if r["step"] == "history"}, any(r["step"] == "catalog" for r in rows)
+
+
 def run_import(
     spark: SparkSession,
     archive: DataFrame,
@@ -50,45 +76,70 @@ def run_import(
     first_date: dt.date = FIRST_ARCHIVE_DATE,
     backfill: bool = False,
     refresh_catalog: bool = False,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> ImportResult:
     """Load pending archive dates into ``<warehouse_dir>/history`` and their catalogs into ``/products``.
 
     Only the pending days are read from the archive; their rows are
-    de-duplicated in one shuffle and written as new date partitions.  Then
-    the catalog of every group seen for the first time is added.  A rerun
-    with the same ``as_of`` finds nothing pending and writes nothing.
+    de-duplicated in one shuffle, staged, and published as date partitions, oldest
+    first, in steps of ``days_per_step`` days.  Then the catalog of every group seen for
+    the first time is added.  A rerun with the same ``as_of`` finds nothing pending and
+    writes nothing.
+
+    Each step is noted in ``/open-steps`` before it begins.  After a stop, the next run
+    loads the dates of the unfinished step again, goes on with later ones and completes the
+    catalog.  Dates that were stored whole are left as they are.
     """
     history_path = f"{warehouse_dir}/history"
     products_path = f"{warehouse_dir}/products"
-    stored = warehouse.scan_history(spark, history_path)
-    pending = ing.pending_dates(stored, as_of, first_date, backfill=backfill)
-    batch_archive = ing.archive_rows_for(archive, pending)
-    counts = ing.load_counts(batch_archive)
-    # Stage the de-duplicated batch once; the publish, the list of loaded
-    # dates and the catalog step all read the staged files.
+    unfinished, catalog_due = open_steps(spark, warehouse_dir)
+    stopped = catalog_due
+    stored = warehouse.scan_history(spark, history_path).filter(~F.col("date").isin(sorted(unfinished)) if unfinished else F.lit(True))
+    pending = {r["date"] for r in ing.pending_dates(stored, as_of, first_date, backfill=backfill).collect()}
+    days = sorted(pending | {day for day in unfinished if day <= as_of})
+    # Stage the de-duplicated batch once; the publishing steps, the counts
+    # and the catalog all read the staged files.
     staging = f"{warehouse_dir}/staging/{uuid.uuid4().hex[:12]}"
-    dedup_history(normalize_archive(batch_archive), keep_order=True).write.parquet(staging)
-    batch = spark.read.schema(warehouse.STORED_HISTORY).parquet(staging)
-    loaded = [r["date"] for r in batch.select("date").distinct().orderBy("date").collect()]
+    step = F.floor(F.datediff("date", F.lit(days[0] if days else as_of)) / days_per_step).cast("int")
+    ing.counted_history(ing.archive_rows_of(archive, days)).withColumn("step", step).write.partitionBy("step").parquet(staging)
+    batch = spark.read.schema(STAGED_HISTORY).parquet(staging)
+    steps: dict[int, list] = {}
+    for row in batch.select("step", "date").distinct().orderBy("date").collect():
+        steps.setdefault(row["step"], []).append(row["date"])
+    loaded = [day for dates in steps.values() for day in dates]
+    for number, dates in steps.items():
+        note_open_steps(spark, warehouse_dir, unfinished | set(dates), catalog=True)
+        warehouse.write_history(batch.filter(F.col("step") == number), history_path)
+        unfinished -= set(dates)
     if loaded:
-        warehouse.write_history(batch, history_path)
+        note_open_steps(spark, warehouse_dir, unfinished, catalog=True)
+    if loaded or stopped:
         products = warehouse.scan_products(spark, products_path)
-        new_catalog = ing.updated_catalog(feed, groups, products, batch, refresh_catalog)
-        staged = f"{staging}-products"
-        warehouse.write_table(new_catalog, staged)
-        warehouse.write_table(spark.read.schema(PRODUCTS).parquet(staged), products_path)
+        # After a stop, groups of dates stored by the earlier run may lack their catalog too.
+        seen = warehouse.scan_history(spark, history_path) if stopped else batch
+        warehouse.write_table(ing.updated_catalog(feed, groups, products, seen, refresh_catalog), products_path)
+        note_open_steps(spark, warehouse_dir, unfinished, catalog=False)
     history = warehouse.scan_history(spark, history_path)
     products = warehouse.scan_products(spark, products_path)
     return ImportResult(
         history_path=history_path,
         products_path=products_path,
         loaded_dates=loaded,
-        load_counts=counts,
+        load_counts=batch.groupBy(F.col("date").alias("archive_date")).agg(
+            F.sum("listings").alias("rows"), F.count(F.lit(1)).alias("keys")),
         rejects=ing.archive_rejects(archive, first_date, as_of),
         stats=warehouse_totals(history, products),
     )
 
 
+def product_coverage(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Every catalogued product with the number of its history rows and their first and last date."""
+    seen = history.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("history_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return products.join(seen, "product_id", "left").select(
+        *PRODUCT_COLUMNS, F.coalesce("history_rows", F.lit(0).cast("long")).alias("history_rows"), "first_date", "last_date")
+
+
 def warehouse_totals(history: DataFrame, products: DataFrame) -> DataFrame:
     """History rows, distinct dates, first and last date, and catalogued products."""
     product_count = products.select(F.count(F.lit(1))).scalar()
@@ -100,7 +151,7 @@ def warehouse_totals(history: DataFrame, products: DataFrame) -> DataFrame:
     ).select("history_rows", "dates", "first_date", "last_date", product_count.alias("products"))
 
 
-def import_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def import_history(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Load every archived date into a fresh warehouse and return the stored history.
 
     Rows loaded per date, rejects and totals are stored beside it, below ``reports``.
@@ -112,7 +163,7 @@ def import_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
         read_table(spark, root, "product_feed"),
         read_table(spark, root, "card_groups"),
         folder,
-        as_of,
+        as_of or last_archive_date(spark, root),
     )
     for name in ("load_counts", "rejects", "stats"):
         warehouse.write_table(getattr(result, name), f"{folder}/reports/{name}")
@@ -121,7 +172,8 @@ def import_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 def archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Days without any archive, documents in non-numeric folders, rows lacking a product id."""
-    return ing.archive_rejects(read_table(spark, root, "price_archive"), FIRST_ARCHIVE_DATE, LAST_ARCHIVE_DATE)
+    return ing.archive_rejects(read_table(spark, root, "price_archive"), FIRST_ARCHIVE_DATE,
+                               last_archive_date(spark, root))
 
 
 def history_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -134,9 +186,9 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
     return ing.load_counts(read_table(spark, root, "price_archive"))
 
 
-def warehouse_stats(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_stats(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Totals an import reports: history rows, dates, first and last date, catalogued products."""
-    history = landed_history(spark, root)
+    history = landed_history(spark, root, as_of)
     return warehouse_totals(history, imported_catalog(spark, root, history))
 
 
@@ -150,9 +202,11 @@ def archive_lateness(spark: SparkSession, root: str) -> DataFrame:
     return ing.archive_lateness(read_table(spark, root, "price_archive"))
 
 
-def replay_daily_imports(spark: SparkSession, root: str) -> DataFrame:
-    """Which archive dates a 06:00 daily import from 2024-02-09 through 2025-04-01 would load."""
-    schedule = ing.Schedule(first_date=FIRST_ARCHIVE_DATE, first_run=dt.date(2024, 2, 9), last_run=AS_OF)
+def replay_daily_imports(spark: SparkSession, root: str, last_run: dt.date | None = None) -> DataFrame:
+    """Which archive dates a daily import at 06:00 would load, by default until the day after the newest archive."""
+    day = dt.timedelta(days=1)
+    schedule = ing.Schedule(first_date=FIRST_ARCHIVE_DATE, first_run=FIRST_ARCHIVE_DATE + day,
+                            last_run=last_run or last_archive_date(spark, root) + day)
     return ing.replay_schedule(read_table(spark, root, "price_archive"), schedule)
 
 

@@ -12,7 +12,6 @@ from holofoil.functions.formatting import money, signed_money, signed_percent
 from holofoil.operators import movers as mv
 from holofoil.operators.ranking import top_k_per_group
 from holofoil.plans.common import (
-    AS_OF,
     ERA_OF_SET_NAME_SQL as _ERA,
     HISTORY_SQL,
     IMPORTED_CATALOG_SQL,
@@ -21,7 +20,7 @@ from holofoil.plans.common import (
     landed_dates,
     landed_history,
 )
-from holofoil.plans.ingest import run_import
+from holofoil.plans.ingest import last_archive_date, run_import
 from holofoil.session import fresh_work_dir, materialize
 from holofoil.sources import warehouse
 from holofoil.sources.tables import read_table
@@ -45,25 +44,26 @@ def _dates(spark, root, as_of) -> mv.ComparisonDates:
     return mv.ComparisonDates(landed_dates(spark, root, as_of))
 
 
-def movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers: 30-day market-price changes of at least 10% on cards worth $10+."""
     history, products = _inputs(spark, root, as_of)
     return mv.movers(history, products, dates=_dates(spark, root, as_of)).select(*mv.MOVER_COLUMNS)
 
 
-def movers_from_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_from_warehouse(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers over the stored history and products table, which an import writes first.
 
     The two compared dates reach the stored history as literals, so only their
     partitions are read.
     """
     archive, feed, groups = (read_table(spark, root, t) for t in ("price_archive", "product_feed", "card_groups"))
-    stored = run_import(spark, archive, feed, groups, fresh_work_dir(spark, "warehouse"), as_of)
+    stored = run_import(spark, archive, feed, groups, fresh_work_dir(spark, "warehouse"),
+                        as_of or last_archive_date(spark, root))
     history = warehouse.scan_history(spark, stored.history_path)
     return mv.movers(history, warehouse.scan_products(spark, stored.products_path)).select(*mv.MOVER_COLUMNS)
 
 
-def price_change_pairs(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def price_change_pairs(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Every product and finish priced on both default comparison dates, unfiltered."""
     history = landed_history(spark, root, as_of)
     dates = _dates(spark, root, as_of)
@@ -71,12 +71,12 @@ def price_change_pairs(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
     return pairs.select("product_id", "finish", *CHANGE_COLUMNS)
 
 
-def comparison_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def comparison_dates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The stored date each look-back choice compares against."""
     return mv.comparison_dates(landed_dates(spark, root, as_of))
 
 
-def movers_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_summary(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Mover count, the two compared dates and the number of stored dates."""
     history, products = _inputs(spark, root, as_of)
     dates = _dates(spark, root, as_of)
@@ -91,7 +91,7 @@ def movers_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     )
 
 
-def movers_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_report(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers with prices and changes formatted for display."""
     out = movers(spark, root, as_of)
     return out.select(
@@ -103,7 +103,7 @@ def movers_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     )
 
 
-def movers_all_timeframes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_all_timeframes(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers for every look-back choice, as one table.
 
     The six old dates form a six-row table joined to the history once, so
@@ -127,7 +127,7 @@ def movers_all_timeframes(spark: SparkSession, root: str, as_of: dt.date = AS_OF
                              *CHANGE_COLUMNS)
 
 
-def movers_by_source(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_by_source(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers measured on market, low and direct-low price.
 
     The two dates are paired once with all three prices; each source then
@@ -151,7 +151,7 @@ def movers_by_source(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     return classified.select("source", "product_id", "finish", *CHANGE_COLUMNS)
 
 
-def movers_sort_modes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_sort_modes(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers ranked under all four sort modes."""
     history, products = _inputs(spark, root, as_of)
     base = materialize(
@@ -164,7 +164,7 @@ def movers_sort_modes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     return out
 
 
-def movers_max_previous(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_max_previous(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers whose old price was at most $10: cards that crossed the $10 line."""
     history, products = _inputs(spark, root, as_of)
     ranked = mv.movers(history, products, mv.MoverParams(max_previous=10.0), _dates(spark, root, as_of))
@@ -175,7 +175,7 @@ def all_eras_movers(history: DataFrame, products: DataFrame, dates: mv.Compariso
     return mv.movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS), dates)
 
 
-def movers_all_eras(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_all_eras(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers with every product type and era allowed."""
     history, products = _inputs(spark, root, as_of)
     return all_eras_movers(history, products, _dates(spark, root, as_of)).select(
@@ -183,7 +183,7 @@ def movers_all_eras(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
     )
 
 
-def movers_segment_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def movers_segment_counts(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """How many movers of each product type and era rose and fell."""
     history, products = _inputs(spark, root, as_of)
     found = mv.filtered_movers(history, products, mv.MoverParams(types=ALL_TYPES, eras=ALL_ERAS), _dates(spark, root, as_of))
@@ -194,7 +194,7 @@ def movers_segment_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF
     )
 
 
-def tracked_movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def tracked_movers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Default movers among the products and finishes the collector watches or holds."""
     history, products = _inputs(spark, root, as_of)
     watch = read_table(spark, root, "watchlist").select(
@@ -209,7 +209,7 @@ def tracked_movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     )
 
 
-def top_movers_per_set(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def top_movers_per_set(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The three biggest dollar gainers of every set among the default movers."""
     history, products = _inputs(spark, root, as_of)
     found = mv.filtered_movers(history, products, dates=_dates(spark, root, as_of))
@@ -219,7 +219,7 @@ def top_movers_per_set(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
                       "dollar_change", "percent_change")
 
 
-def daily_movers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_movers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Day-over-day movers: every stored date against the stored date before it."""
     history, products = _inputs(spark, root, as_of, share_history=True)
     params = mv.MoverParams()

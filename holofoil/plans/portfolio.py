@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,11 @@ from holofoil.plans.common import (
     landed_history,
     refreshed_catalog,
 )
+from holofoil.schemas import INVENTORY, WATCHLIST
 from holofoil.session import fresh_work_dir
 from holofoil.sources.csvfiles import scan_csv, write_csv
 from holofoil.sources.tables import read_table
-from holofoil.sources.warehouse import publish_table
+from holofoil.sources.versions import publish, read_current
 
 REPORT_COLUMNS = ["product_key", "product_id", "finish", "qty", "sticker_price", "market_price", "market_value",
                   "sticker_vs_market", "potential_gain", "direction", "rank"]
@@ -93,6 +96,19 @@ def inventory_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repricing_view(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The top opportunities and both repricing lists as displayed, money as text."""
+    report = _report(spark, root).filter("direction <> 'none'").withColumn("section", F.col("direction"))
+    order = [F.col("potential_gain").desc_nulls_last(), "product_key", "product_id", "finish"]
+    # At most k rows reach this window.
+    top = _valued(spark, root).orderBy(*order).limit(k).withColumns({
+        "section": F.lit("top"), "rank": F.row_number().over(Window.orderBy(*order)).cast("int")})
+    columns = ["section", "rank", "product_id", "name", "set_name", "number", "finish", "qty"]
+    money_columns = [money("sticker_price").alias("sticker_text"), money("market_price").alias("market_text"),
+                     signed_money("sticker_vs_market").alias("gain_each_text"), signed_money("potential_gain").alias("total_gain_text")]
+    return top.select(*columns, *money_columns).unionByName(report.select(*columns, *money_columns))
+
+
 def revalue_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The inventory valued at today's first live prices instead of saved prices."""
     coerced = inv.coerce_inventory(read_table(spark, root, "inventory"))
@@ -116,9 +132,9 @@ def inventory_bad_numbers(spark: SparkSession, root: str) -> DataFrame:
     return inv.bad_number_cells(read_table(spark, root, "inventory"))
 
 
-def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
+def portfolio_value_history(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Market value of the current inventory on every stored history date."""
-    history = landed_history(spark, root)
+    history = landed_history(spark, root, as_of)
     held = inv.coerce_inventory(read_table(spark, root, "inventory")).select("product_id", "finish", "qty")
     priced = history.filter(F.col("market_price").isNotNull()).select("date", "product_id", "finish", "market_price")
     matched = held.join(priced, ["product_id", "finish"])
@@ -186,21 +202,28 @@ def watchlist_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_watchlist(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Apply the landed watchlist picks and publish the watchlist in the folder ``target`` (default: a new one)."""
+    """Apply the landed watchlist picks to the watchlist in the folder ``target`` (default: a new one).
+
+    The first run starts from the landed watchlist, later ones from the stored one.
+    """
     target = target or fresh_work_dir(spark, "lists")
-    changed = lists.upsert_watchlist(read_table(spark, root, "watchlist"), read_table(spark, root, "list_picks"))
-    return publish_table(changed, f"{target}/watchlist")
+    stored = read_current(spark, f"{target}/watchlist", WATCHLIST)
+    current = read_table(spark, root, "watchlist") if stored is None else stored
+    return publish(lists.upsert_watchlist(current, read_table(spark, root, "list_picks")), f"{target}/watchlist")
 
 
 def upsert_inventory(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Apply the landed inventory picks and publish the inventory in the folder ``target`` (default: a new one).
+    """Apply the landed inventory picks to the inventory in the folder ``target`` (default: a new one).
 
+    The first run starts from the landed inventory, later ones from the stored one.
     Picks that can't apply are stored beside it, as ``rejected_picks`` with the reason.
     """
     target = target or fresh_work_dir(spark, "lists")
     picks = read_table(spark, root, "list_picks")
-    publish_table(lists.pick_rejections(picks), f"{target}/rejected_picks")
-    return publish_table(lists.upsert_inventory(read_table(spark, root, "inventory"), picks), f"{target}/inventory")
+    publish(lists.pick_rejections(picks), f"{target}/rejected_picks")
+    stored = read_current(spark, f"{target}/inventory", INVENTORY)
+    current = read_table(spark, root, "inventory") if stored is None else lists.as_text(stored)
+    return publish(lists.upsert_inventory(current, picks), f"{target}/inventory")
 
 
 def tracked_items(spark: SparkSession, root: str) -> DataFrame:
@@ -208,10 +231,10 @@ def tracked_items(spark: SparkSession, root: str) -> DataFrame:
     return lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
 
 
-def tracked_item_series(spark: SparkSession, root: str) -> DataFrame:
+def tracked_item_series(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Full stored price history of every tracked item, by its saved product and finish."""
     items = lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
-    history = landed_history(spark, root)
+    history = landed_history(spark, root, as_of)
     return items.select("product_key", "product_id", "finish").join(history, ["product_id", "finish"]).select(
         "product_key", "product_id", "finish", "date", "market_price", "low_price"
     )
@@ -262,6 +285,19 @@ SELECT product_id, finish, name, set_name, number, rarity, qty,
        {_SIGNED.format(c='sticker_vs_market')} AS gain_each_text, {_SIGNED.format(c='potential_gain')} AS total_gain_text
 FROM valued"""
 
+REPRICING_VIEW_SQL = f"""WITH {VALUED_INVENTORY_SQL},
+sections AS (
+  SELECT direction AS section, ROW_NUMBER() OVER (
+           PARTITION BY direction ORDER BY CASE WHEN direction = 'up' THEN -potential_gain ELSE potential_gain END,
+           product_key, product_id, finish) AS place, * FROM valued WHERE direction <> 'none'
+  UNION ALL
+  SELECT * FROM (SELECT 'top', ROW_NUMBER() OVER (ORDER BY potential_gain DESC NULLS LAST, product_key, product_id, finish) AS place, *
+                 FROM valued) WHERE place <= 10)
+SELECT section, CAST(place AS INT) AS rank, product_id, name, set_name, number, finish, qty,
+       {_MONEY.format(c='sticker_price')} AS sticker_text, {_MONEY.format(c='market_price')} AS market_text,
+       {_SIGNED.format(c='sticker_vs_market')} AS gain_each_text, {_SIGNED.format(c='potential_gain')} AS total_gain_text
+FROM sections"""
+
 WATCHLIST_VIEW_SQL = f"""SELECT product_id, finish, name, set_name, number, rarity,
        {_MONEY.format(c='market_price')} AS market_text, {_MONEY.format(c='low_price')} AS low_text FROM watchlist"""
 
@@ -330,6 +366,22 @@ tracked AS (
 SELECT t.product_key, t.product_id, t.finish, h.date, h.market_price, h.low_price
 FROM tracked t JOIN history h ON h.product_id = t.product_id AND h.finish = t.finish"""
 
+COLLECTOR_DAY_SQL = f"""WITH watched AS ({UPSERT_WATCHLIST_SQL}), held AS ({UPSERT_INVENTORY_SQL}), {LIVE_FIRST_SQL},
+both_lists AS (
+  SELECT 0 AS list_order, {_LIST_COLS} FROM watched UNION ALL SELECT 1, {_LIST_COLS} FROM held),
+items AS (
+  SELECT * FROM both_lists QUALIFY ROW_NUMBER() OVER (PARTITION BY product_key ORDER BY list_order, product_id, finish) = 1)
+SELECT DATE '2025-04-01' AS date, i.product_key, i.name, i.set_name, i.number, i.rarity, i.finish, l.market_price, l.low_price,
+       i.group_id, i.product_id
+FROM items i JOIN live_first l ON l.group_id = i.group_id AND l.product_id = i.product_id"""
+
+CATCH_UP_SNAPSHOTS_SQL = f"""WITH {HISTORY_SQL}, items AS ({TRACKED_ITEMS_SQL}),
+missed AS (
+  SELECT DISTINCT date FROM history WHERE date > (SELECT MIN(date) FROM snapshot_log) AND date < (SELECT MAX(date) FROM snapshot_log)
+     AND date NOT IN (SELECT date FROM snapshot_log))
+SELECT h.date, i.product_key, i.name, i.set_name, i.number, i.rarity, i.finish, h.market_price, h.low_price, i.group_id, i.product_id
+FROM items i JOIN history h ON h.product_id = i.product_id AND h.finish = i.finish WHERE h.date IN (SELECT date FROM missed)"""
+
 INVENTORY_SQL = "SELECT * FROM inventory"
 
 SET_COMPLETION_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL}, {COERCED_INVENTORY_SQL},

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holofoil.operators import lists
+from holofoil.operators.history import build_history
+from holofoil.operators.ingest import archive_rows_of
 from holofoil.operators.ranking import row_number_by
 from holofoil.operators.snapshots import log_changes, merge_snapshots
 from holofoil.plans.catalog import market_batch_keys
-from holofoil.plans.common import AS_OF, first_prices, refreshed_catalog
-from holofoil.schemas import SNAPSHOT_COLUMNS
+from holofoil.plans.common import first_prices, landed_dates, live_day, refreshed_catalog
+from holofoil.plans.portfolio import upsert_inventory, upsert_watchlist
+from holofoil.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_LOG
 from holofoil.session import fresh_work_dir
 from holofoil.sources.tables import read_table
-from holofoil.sources.warehouse import publish_table
+from holofoil.sources.versions import publish, read_current
 
 logger = logging.getLogger(__name__)
 
@@ -33,35 +36,76 @@ def tracked_batch(tracked: DataFrame, first: DataFrame, as_of: dt.date) -> DataF
     return items.join(live, ["group_id", "product_id"]).withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
 
 
-def publish_snapshots(log: DataFrame, batch: DataFrame, target: str) -> DataFrame:
-    """Merge a batch into a log and publish it as ``log`` in the folder ``target``; return the log.
+def publish_snapshots(landed: DataFrame, batch: DataFrame, target: str) -> DataFrame:
+    """Merge a batch into the log in the folder ``target`` and return the log.
 
-    The number of rows logged goes to the Python log.  An empty batch writes no log.
+    The first run starts from the ``landed`` log, later ones go on from what the last one
+    stored.  The number of rows logged goes to the Python log.  An empty batch writes no log.
     """
-    batch = publish_table(batch, f"{target}/batch")
+    batch = publish(batch, f"{target}/batch")
+    stored = read_current(batch.sparkSession, f"{target}/log", SNAPSHOT_LOG)
     rows = batch.count()
     logger.info("%d snapshot rows logged in %s", rows, target)
-    merged = merge_snapshots(log, batch)
-    return publish_table(merged, f"{target}/log") if rows else merged
+    merged = merge_snapshots(landed if stored is None else stored, batch)
+    return publish(merged, f"{target}/log") if rows else merged
 
 
-def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date = AS_OF, target: str | None = None) -> DataFrame:
-    """Log today's live price of every tracked item and publish the log in ``target`` (default: a new folder)."""
+def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Log the live price of every tracked item in the log that ``target`` holds (default: a new folder).
+
+    ``as_of`` is the day to log them for, by default the day the live feed was fetched.
+    """
     tracked = lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
-    batch = tracked_batch(tracked, first_prices(spark, root), as_of)
+    batch = tracked_batch(tracked, first_prices(spark, root), as_of or live_day(spark, root))
     return publish_snapshots(read_table(spark, root, "snapshot_log"), batch,
                              target or fresh_work_dir(spark, "tracked-log"))
 
 
-def market_batch(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def collector_day(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Save the picked items to the lists in ``target``, then log the price of everything now on them.
+
+    Returns the rows logged.  A run that stops leaves each list and the log as it was or as it
+    will be; the next run completes the rest, and a second one changes nothing.
+    """
+    target, day = target or fresh_work_dir(spark, "collector"), as_of or live_day(spark, root)
+    watchlist, inventory = upsert_watchlist(spark, root, target), upsert_inventory(spark, root, target)
+    batch = tracked_batch(lists.tracked_items(watchlist, lists.as_text(inventory)), first_prices(spark, root), day)
+    publish_snapshots(read_table(spark, root, "snapshot_log"), batch, target)
+    return read_current(spark, f"{target}/batch", SNAPSHOT_LOG)
+
+
+def catch_up_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Log the archived prices of all tracked items for the days on which no snapshot was taken.
+
+    These are the history dates between the log's first and last date that it has no row of.
+    An item is logged if its product and finish have a price row that day.  Returns the added rows.
+    """
+    target = target or fresh_work_dir(spark, "tracked-log")
+    stored = read_current(spark, f"{target}/log", SNAPSHOT_LOG)
+    log = read_table(spark, root, "snapshot_log") if stored is None else stored
+    logged = sorted(r["date"] for r in log.select("date").distinct().collect() if r["date"])
+    within = landed_dates(spark, root).filter(F.col("date").between(logged[0], logged[-1]) if logged else F.lit(False))
+    missed = [r["date"] for r in within.collect() if r["date"] not in logged]
+    items = lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
+    history = build_history(archive_rows_of(read_table(spark, root, "price_archive"), missed))
+    prices = history.select("date", "product_id", "finish", "market_price", "low_price")
+    batch = items.drop("market_price", "low_price").join(prices, ["product_id", "finish"]).select(*SNAPSHOT_COLUMNS)
+    publish_snapshots(log, batch, target)
+    added = read_current(spark, f"{target}/batch", SNAPSHOT_LOG)
+    for row in added.groupBy("date").count().orderBy("date").collect():
+        logger.info("%d rows added for %s", row["count"], row["date"])
+    return added
+
+
+def market_batch(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Today's first live price of every catalogued, priced product of every listed set."""
     keyed = market_batch_keys(read_table(spark, root, "card_groups"), refreshed_catalog(spark, root),
                               first_prices(spark, root))
-    return keyed.withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
+    return keyed.withColumn("date", F.lit(as_of or live_day(spark, root))).select(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_market(spark: SparkSession, root: str, as_of: dt.date = AS_OF, target: str | None = None) -> DataFrame:
-    """Log today's whole-market batch and publish the log in ``target`` (default: a new folder)."""
+def snapshot_market(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Log the whole market's prices in the log that ``target`` holds (default: a new folder); ``as_of`` as above."""
     return publish_snapshots(read_table(spark, root, "market_log"), market_batch(spark, root, as_of),
                              target or fresh_work_dir(spark, "market-log"))
 

@@ -1,40 +1,34 @@
-"""The warehouse: the price history and products tables as Parquet.
-
-History is partitioned by date.  Writes use dynamic partition overwrite,
-so a job replaces exactly the dates it produced and leaves every other
-date untouched.  Rows are range-partitioned on (date, product_id) before
-the write: a large date is split over several tasks and every task writes
-to few date folders, so files stay few and evenly sized.
+"""The warehouse: the price history and the tables around it as Parquet.
+
+Tables other than the history are small enough to be written whole, as versions
+(see :mod:`holofoil.sources.versions`).  History is partitioned by date.  Writes
+use dynamic partition overwrite, so a job replaces exactly the dates it produced
+and leaves every other date untouched.  Rows are range-partitioned on (date,
+product_id) before the write: a large date is split over several tasks and every
+task writes to few date folders, so files stay few and evenly sized.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from holofoil.schemas import HISTORY, PRODUCTS
+from holofoil.sources.versions import exists, publish, read_current
 
 # History as stored: the table columns plus the provenance of each row's
 # winner, so later loads merge with the same rule.
 STORED_HISTORY = StructType(
     [f for f in HISTORY.fields if f.name != "date"]
     + [StructField("landed_at", TimestampNTZType(), True), StructField("pos", IntegerType(), True),
-       HISTORY["date"]]
+       StructField("document_id", LongType(), True), HISTORY["date"]]
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history, or an empty table when nothing is stored yet."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], STORED_HISTORY)
     return spark.read.schema(STORED_HISTORY).parquet(path)
 
@@ -58,26 +52,14 @@ def write_history(df: DataFrame, path: str, partitions: int | None = None) -> No
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table, or an empty one with ``schema`` when nothing is stored."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table."""
-    df.write.mode("overwrite").parquet(path)
-
+    """The current version of a stored table, or an empty one with ``schema`` when nothing is stored."""
+    found = read_current(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Stage the rows, then put them in place of the table at ``path``; return the stored rows.
 
-    The staged copy lets ``df`` read the very table that it replaces.
-    """
-    staged = f"{path}.staging/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(staged)
-    write_table(df.sparkSession.read.schema(df.schema).parquet(staged), path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table, which ``df`` may read itself, and return the stored rows."""
+    return publish(df, path)
 
 
 def scan_products(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, file_g
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "append") -> None:
+def run_stream(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "append") -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
@@ -45,30 +45,30 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "ap
         raise query.exception()
 
 
-def _log_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, mark, done: bool) -> None:
+def log_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, mark, done: bool) -> None:
     row = spark.range(1).select(
         F.lit(checkpoint_dir).alias("checkpoint"), F.lit(mark).cast("date").alias("mark"), F.lit(done).alias("done"),
         F.lit(time.time_ns()).alias("logged_at"))
-    row.coalesce(1).write.mode("append").parquet(runs_path)
+    warehouse.write_table(warehouse.scan_table(spark, runs_path, RUNS).unionByName(row).coalesce(1), runs_path)
 
 
-def _start_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, history_path: str):
+def start_run(spark: SparkSession, runs_path: str, checkpoint_dir: str, history_path: str):
     """The high-water mark of this checkpoint's unfinished run, or of the stored history for a new run."""
     runs = warehouse.scan_table(spark, runs_path, RUNS).filter(F.col("checkpoint") == checkpoint_dir)
     last = runs.orderBy(F.col("logged_at").desc()).first()
     if last is not None and not last["done"]:
         return last["mark"]
     mark = warehouse.scan_history(spark, history_path).agg(F.max("date")).first()[0]
-    _log_run(spark, runs_path, checkpoint_dir, mark, done=False)
+    log_run(spark, runs_path, checkpoint_dir, mark, done=False)
     return mark
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, checkpoint_dir: str,
-                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> str:
+                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None, backfill: bool = False) -> str:
     """Load newly landed archive files into ``<warehouse_dir>/history``; return its path.
 
     The high-water mark is read once when a run starts: rows of dates at
-    or before it are consumed but not loaded.  It is logged in
+    or before it are consumed but not loaded, unless ``backfill`` is set.  It is logged in
     ``<warehouse_dir>/runs``, so a run that was stopped goes on with its own mark
     and not with one from its half-loaded history.  Each batch is validated,
     normalized and merged with the stored rows of its dates (latest
@@ -78,7 +78,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, chec
     """
     history_path = f"{warehouse_dir}/history"
     runs_path = f"{warehouse_dir}/runs"
-    mark = _start_run(spark, runs_path, checkpoint_dir, history_path)
+    mark = None if backfill else start_run(spark, runs_path, checkpoint_dir, history_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -93,8 +93,9 @@ def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, chec
         warehouse.write_history(merged, staged)
         warehouse.write_history(warehouse.scan_history(session, staged), history_path)
 
-    _run(file_stream(spark, source_dir, PRICE_ARCHIVE, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
-    _log_run(spark, runs_path, checkpoint_dir, mark, done=True)
+    run_stream(file_stream(spark, source_dir, PRICE_ARCHIVE, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
+    if not backfill:
+        log_run(spark, runs_path, checkpoint_dir, mark, done=True)
     return history_path
 
 
@@ -128,7 +129,7 @@ def stream_catalog(spark: SparkSession, source_dir: str, groups: DataFrame, tabl
         session.read.parquet(staged).select(*stored_cols).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
 
-    _run(file_stream(spark, source_dir, PRODUCT_FEED, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
+    run_stream(file_stream(spark, source_dir, PRODUCT_FEED, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
     return table_dir
 
 
@@ -161,5 +162,5 @@ def stream_load_counts(spark: SparkSession, source_dir: str, table_dir: str, che
         session.read.parquet(staged).select(*cols).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("archive_date").parquet(table_dir)
 
-    _run(counts, publish, checkpoint_dir, output_mode="update")
+    run_stream(counts, publish, checkpoint_dir, output_mode="update")
     return table_dir

@@ -14,7 +14,7 @@ from sql_comparison import data_dir
 from holofoil.functions.numbers import is_decimal_text
 from holofoil.operators import movers as mv
 from holofoil.operators.history import build_history, is_numeric_folder, normalize_archive
-from holofoil.operators.ingest import Schedule, archive_rows_for, replay_schedule
+from holofoil.operators.ingest import Schedule, archive_rows_of, replay_schedule
 from holofoil.operators.lists import upsert_watchlist
 from holofoil.operators.ranking import row_number_by
 from holofoil.plans import catalog as catalog_job
@@ -175,8 +175,7 @@ def test_movers_plan_pushes_dates_and_stays_native(spark):
 
 def test_import_reads_pending_days_only(spark):
     archive = read_table(spark, data_dir("sf0.001"), "price_archive")
-    days = spark.sql("SELECT DATE'2025-03-30' AS date")
-    plan = archive_rows_for(archive, days)._jdf.queryExecution().executedPlan().toString()
+    plan = archive_rows_of(archive, [dt.date(2025, 3, 30)])._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: [^\n]*2025-03-30", plan)
 
 
