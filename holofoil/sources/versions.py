@@ -36,10 +36,10 @@ def versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The current version, or None if nothing was ever published at ``path``."""
-    known = versions(spark, path)
-    return spark.read.schema(schema).parquet(f"{path}/{known[-1]}") if known else None
+    known, reader = versions(spark, path), spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{known[-1]}") if known else None
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

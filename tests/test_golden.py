@@ -16,6 +16,7 @@ from holofoil.operators.prices import live_first_prices
 from holofoil.operators.snapshots import merge_snapshots
 from holofoil.plans import catalog, portfolio, snapshots
 from holofoil.schemas import HISTORY, INVENTORY_RAW, LIST_PICKS, PRICE_ARCHIVE, LIVE_PRICES, PRODUCTS, SNAPSHOT_LOG
+from holofoil.sources.versions import read_current
 
 D1, D2, D3, D4 = dt.date(2024, 2, 8), dt.date(2024, 2, 20), dt.date(2024, 3, 18), dt.date(2024, 3, 25)
 EVOLVING = "SWSH07: Evolving Skies"
@@ -181,5 +182,5 @@ def test_published_tables_hold_rejects_and_survive_reruns(spark, scratch_dir):
     for job in (portfolio.upsert_inventory, catalog.catalog_import, snapshots.snapshot_tracked):
         once = rows(job(spark, root, target=f"{scratch_dir}/published"))
         assert rows(job(spark, root, target=f"{scratch_dir}/published")) == once
-    rejected = spark.read.parquet(f"{scratch_dir}/published/rejected_picks")
+    rejected = read_current(spark, f"{scratch_dir}/published/rejected_picks")
     assert "reason" in rejected.columns
