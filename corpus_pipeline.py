@@ -42,9 +42,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     return rows.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
-def with_pseudonyms(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal values by others of the same format, and count the characters anew."""
-    return pseudonymise(docs.select(*COLUMNS), DEMO_KEY).withColumn("n_chars", F.length("text").cast("long"))
+def with_pseudonyms(spark: SparkSession, docs: DataFrame, root: str, key: str = DEMO_KEY) -> DataFrame:
+    """Replace personal values by others of the same format, and count the characters anew.
+
+    Whoever knows ``key`` can undo this, so anything but a trial needs a secret one.
+    """
+    return pseudonymise(docs.select(*COLUMNS), key).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -67,12 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents below ``root`` and return the packed pieces with their tokens."""
+def run(spark: SparkSession, root: str, key: str = DEMO_KEY) -> DataFrame:
+    """Apply all stages to the documents below ``root`` and return the packed pieces with their tokens.
+
+    ``key`` is the secret of the pseudonyms.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = fresh_work_dir(spark, "pipeline")
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
-        stage(spark, docs, root).write.parquet(path)
+        options = {"key": key} if stage is with_pseudonyms else {}
+        stage(spark, docs, root, **options).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
