@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, ShortType, StructField, StructType
 
 from holofoil.llm.common import materialize, small_batches, stored
-from holofoil.llm.word_tokens import WordEncoder
+from holofoil.llm.word_tokens import WordEncoder, vocabulary_size
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str = "doc_id",
@@ -31,14 +31,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     A document's tokens are the ids of its whole text (null: none) and then
     ``end_id``.  Sequences above ``capacity`` are cut into pieces of
     ``capacity`` tokens and a rest.  ``part`` and ``nth`` number the pieces of
-    one length within each task; ``packed`` holds the tokens if asked for, in two
-    bytes each if the vocabulary allows it, else in four.
+    one length within each task; ``ids`` holds the tokens if asked for, as 16-bit
+    numbers if the vocabulary allows it (see ``whole_ids``).
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    small = with_ids and max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16
 
     def run(batches):
         encoder, seen, part = WordEncoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        compact = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         for batch in small_batches(batches, "text", 4_000_000 if with_ids else 32_000_000):
             rows = []
             tokens = encoder.encode(pc.fill_null(batch.column(1), ""))
@@ -47,22 +47,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
                 for piece, start in enumerate(range(0, len(whole), capacity)):
                     ids = whole[start:start + capacity]
                     row = (doc, piece, start, len(ids), zlib.crc32(ids.tobytes()), part, seen[len(ids)])
-                    rows.append((*row, ids.astype(compact).tobytes()) if with_ids else row)
+                    rows.append((*row, ids.astype(np.uint16).view(np.int16) if small else ids.astype(np.int32)) if with_ids else row)
                     seen[len(ids)] += 1
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", "packed"][:7 + with_ids]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(),
+                     pa.list_(pa.int16() if small else pa.int32())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", "ids"][:7 + with_ids]
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, schema + ", packed binary" * with_ids)
+    return rows.mapInArrow(run, schema + f", ids array<{'smallint' if small else 'int'}>" * with_ids)
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def unpacked(packed: pd.Series, length: pd.Series) -> pd.Series:
-    """The ``length`` tokens that ``token_pieces`` packed."""
-    return pd.Series([np.frombuffer(data, f"<u{len(data) // n}").astype(np.int32) for data, n in zip(packed, length, strict=True)])
+def whole_ids(pieces: DataFrame) -> DataFrame:
+    """Pieces whose ``ids`` are integers again; 16-bit numbers hold those from 32,768 on as negative ones."""
+    return pieces.withColumn("ids", F.transform("ids", lambda x: x.cast("int").bitwiseAND(0xFFFF))
+                             if pieces.schema["ids"].dataType.elementType == ShortType() else F.col("ids"))
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
@@ -165,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     to ``token_pieces``; ``with_ids=True`` adds the tokens themselves as ``ids``.
     """
     pieces = token_pieces(docs, tokenizer, capacity, end_id, **columns)
-    if "packed" not in pieces.columns:
+    if "ids" not in pieces.columns:
         return pack(materialize(pieces), capacity)
-    # The tokens stay packed until the last shuffle is behind them.
-    return pack(stored(pieces, "tokens"), capacity).withColumn("packed", unpacked("packed", "length")).withColumnRenamed("packed", "ids")
+    # The tokens stay small until the last shuffle is behind them.
+    return whole_ids(pack(stored(pieces, "tokens"), capacity))

@@ -28,6 +28,13 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def vocabulary_size(path: str) -> int:
+    """How many ids a tokenizer file has, control tokens included."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 class WordEncoder:
     """Token ids of whole texts, the same as ``encode(text, add_special_tokens=False)`` gives."""
 
