@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
 PART_TYPE = "array<struct<type:string,text:string,ref:string,units:int>>"
+# Characters of a block that texts are cut into before spans are taken from them.
+BLOCK_CHARS = 1024
 # Tokens that one unit of an attachment takes: an image tile, a second of audio, a document page.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
 
@@ -86,5 +88,19 @@ def read_turns(text: Column) -> Column:
 
 
 def learned_text(text: Column, loss: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between."""
-    return F.array_join(F.transform(loss, lambda s: unescaped(F.substr(text, (s["start"] + 1).cast("int"), s["length"]))), "")
+    """All text under the loss mask, unescaped, with nothing between.
+
+    The text is cut into blocks once and each span looks only at the blocks it
+    lies in, so the time grows with the length of the text, not with its square.
+    """
+    def read(blocks: Column) -> Column:
+        def span(s: Column) -> Column:
+            first, inside = F.floor(s["start"] / BLOCK_CHARS).cast("int"), (s["start"] % BLOCK_CHARS).cast("int")
+            near = F.slice(blocks, first + 1, F.floor((inside + s["length"]) / BLOCK_CHARS).cast("int") + 1)
+            return unescaped(F.substr(F.array_join(near, ""), inside + 1, s["length"]))
+
+        return F.array_join(F.transform(loss, span), "")
+
+    # A one-element array binds the blocks, which would otherwise be cut again for every span.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.get(F.transform(F.array(blocks), read), F.lit(0))

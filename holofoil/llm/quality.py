@@ -91,10 +91,11 @@ class QualityModel:
 
 
 def _sampled(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows of (id, text), drawn by a hash of the id."""
+    """About ``size`` rows, drawn by a hash of the id; rows without id are drawn by their text."""
+    key = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))) if "text" in docs.columns else F.xxhash64("id")
     total = docs.count()
     limit = int(min(1.0, size / max(total, 1)) * (1 << 31))
-    return docs.filter(F.xxhash64("id").bitwiseAND((1 << 31) - 1) < limit)
+    return docs.filter(key.bitwiseAND((1 << 31) - 1) < limit)
 
 
 def _feature_rows(docs: DataFrame) -> np.ndarray:

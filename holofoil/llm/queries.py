@@ -55,9 +55,9 @@ def warc_captures(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages as WARC records, then read the captures back from the archives."""
     path = fresh_work_dir(spark, "warc")
     warc.write_warc(_table(spark, root, "pages"), path)
-    found = warc.captures(warc.read_records(spark, path, with_blocks=False))
+    found = warc.captures(warc.read_records(spark, path, with_payloads=False))
     return found.select(warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                        warc.page_of("refers_to").alias("refers_to"), "target_uri")
+                        warc.page_of("refers_to").alias("refers_to"), "target_uri", "request", "metadata")
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -25,16 +25,17 @@ DIMENSION_BLOCK = 16
 def quantised(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """(id, vector) with components floor(scale * x); unusable vectors are left out."""
     whole = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(whole).select(
+    return vectors.filter(whole & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"),
         F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 
-def best_in_block(query: np.ndarray, ids: np.ndarray, columns: np.ndarray, k: int, own: int) -> list[tuple[int, int]]:
+def best_in_block(query: np.ndarray, ids: np.ndarray, columns: np.ndarray, k: int, own: int,
+                  least: float = -np.inf) -> list[tuple[int, int]]:
     """The k best (score, id) of the candidates, ties to smaller ids.
 
     ``columns`` holds the candidates' vectors, one row per dimension; ``own`` is
-    the query's id, which takes no part.
+    the query's id, which takes no part.  Scores below ``least`` may be left out.
     """
     order = np.argsort(-np.abs(query), kind="stable")
     alive = np.flatnonzero(ids != own)
@@ -46,11 +47,11 @@ def best_in_block(query: np.ndarray, ids: np.ndarray, columns: np.ndarray, k: in
         scores = scores + query[block] @ part
         rest = np.maximum(rest - np.einsum("ij,ij->j", part, part, dtype=float), 0)
         left = order[start + DIMENSION_BLOCK:]
-        if len(left) and len(alive) > k:
+        if len(left) and len(alive) and (len(alive) > k or least > -np.inf):
             # One unit of slack covers the rounding of the square roots.
             gain = np.sqrt(rest * float((query[left].astype(float) ** 2).sum())) * (1 + 1e-9) + 1
-            floor = np.partition(scores - gain, len(alive) - k)[len(alive) - k]
-            keep = scores + gain >= floor
+            floor = np.partition(scores - gain, len(alive) - k)[len(alive) - k] if len(alive) > k else least
+            keep = scores + gain >= max(floor, least)
             alive, scores, rest = alive[keep], scores[keep], rest[keep]
     best = np.lexsort((ids[alive], -scores))[:k]
     return [(int(scores[i]), int(ids[alive[i]])) for i in best]
@@ -83,7 +84,10 @@ def _search_block(candidates: DataFrame, queries: list, k: int) -> DataFrame:
                 for own, query in zip(*shared.value[n], strict=True):
                     same = query if query.dtype == columns.dtype else query.astype(np.int64)
                     grid = columns if same.dtype == columns.dtype else columns.astype(np.int64)
-                    found = best.get(int(own), []) + best_in_block(same, ids, grid, k, own)
+                    known = best.get(int(own), [])
+                    # The worst of k scores found so far prunes the next batch from its first dimensions on.
+                    least = known[-1][0] if len(known) == k else -np.inf
+                    found = known + best_in_block(same, ids, grid, k, own, least)
                     best[int(own)] = sorted(found, key=lambda pair: (-pair[0], pair[1]))[:k]
         rows = [(own, vec, score) for own, found in best.items() for score, vec in found]
         columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 3
@@ -99,7 +103,9 @@ def top_inner_products(embeddings: DataFrame, is_query, k: int = 5, scale: int =
     ``is_query`` is a condition on the table that picks the queries; every
     other row is a candidate, and so are the queries of each other.  Vectors
     that are null or hold null or non-finite components take no part, and
-    vectors of different lengths are not compared.  Ties go to the smaller id;
+    vectors of different lengths are not compared.  Rows without id take no part
+    either; of several queries with one id the greatest vector is used, and a
+    candidate given twice is listed twice.  Ties go to the smaller id;
     a query with fewer than ``k`` candidates gets them all.  Scores must fit 64
     bits.  Returns query_id, rank, vec_id and score.
 
@@ -107,7 +113,8 @@ def top_inner_products(embeddings: DataFrame, is_query, k: int = 5, scale: int =
     compared with all candidates in one pass over the table.
     """
     candidates = quantised(embeddings, id_column, vector_column, scale)
-    waiting = quantised(embeddings.filter(is_query), id_column, vector_column, scale)
+    waiting = materialize(quantised(embeddings.filter(is_query), id_column, vector_column, scale)
+                          .groupBy("id").agg(F.max("vector").alias("vector")))
     parts, last = [], None
     while block := (waiting if last is None else waiting.filter(F.col("id") > last)).orderBy("id").limit(QUERY_BLOCK).collect():
         parts.append(materialize(_search_block(candidates, block, k)))

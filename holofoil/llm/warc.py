@@ -8,8 +8,11 @@ joins them through it.
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
-import re
+import io
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +25,10 @@ RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, re
                  "payload_digest string, payload_bytes long, block binary")
 
 
-def _urn(page: Column | str, kind: str) -> Column:
-    return F.concat(F.lit("<urn:capture:"), F.col(page).cast("string") if isinstance(page, str) else page, F.lit(f":{kind}>"))
+def _urn(page: str, kind: str) -> Column:
+    """A record id of page and payload, so that rows with one page id but different payloads stay apart."""
+    key = F.coalesce(F.col(page).cast("string"), F.lit("none"))
+    return F.concat(F.lit("<urn:capture:"), key, F.lit(":"), F.substring("digest", 1, 16), F.lit(f":{kind}>"))
 
 
 def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
@@ -44,18 +49,20 @@ def with_duplicates(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     marked = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload").cast("long"))
     firsts = materialize(marked.filter(F.col("size") >= least_bytes).groupBy("digest")
                          .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    narrow = marked.select("page_id", "digest").join(firsts, "digest").filter("page_id <> original")
-    return marked.join(narrow.select("page_id", "original"), "page_id", "left")
+    narrow = marked.select("page_id", "digest").join(firsts, "digest").filter("page_id <> original").distinct()
+    return marked.join(narrow, ["page_id", "digest"], "left")
 
 
 def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
-               payload_column: str = "html", records_per_file: int = 3000) -> None:
+               payload_column: str = "html", records_per_file: int = 3000, date: dt.datetime | None = None) -> None:
     """Write one transaction per page to gzip-compressed WARC files below ``path``.
 
     A null payload is archived as an empty one and a null url as an empty
     address.  The text writer closes each record with the two line ends that
-    the format asks for, so a lost task is simply written again.
+    the format asks for, so a lost task is simply written again.  All records bear
+    the capture time ``date`` (UTC), by default the present.
     """
+    captured = ("WARC-Date", F.lit((date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")))
     rows = with_duplicates(pages.select(F.col(id_column).alias("page_id"), F.coalesce(url_column, F.lit("")).alias("url"),
                                         F.coalesce(payload_column, F.lit("")).alias("payload")))
     revisit = F.col("original").isNotNull()
@@ -63,18 +70,18 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("size").cast("string"), F.lit(CRLF * 2))
     main = _record([
-        ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", _urn("page_id", "response")),
+        ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", _urn("page_id", "response")), captured,
         ("WARC-Target-URI", address), ("Content-Type", F.lit("application/http;msgtype=response")),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), ("WARC-Refers-To", _urn("original", "response")),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), ("WARC-Refers-To", F.when(revisit, _urn("original", "response"))),
         ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
     ], F.when(revisit, head).otherwise(F.concat(head, "payload")))
-    beside = [("WARC-Target-URI", address), ("WARC-Concurrent-To", _urn("page_id", "response"))]
+    beside = [captured, ("WARC-Target-URI", address), ("WARC-Concurrent-To", _urn("page_id", "response"))]
     request = _record([("WARC-Type", F.lit("request")), ("WARC-Record-ID", _urn("page_id", "request")), *beside,
                        ("Content-Type", F.lit("application/http;msgtype=request"))],
                       F.concat(F.lit("GET "), address, F.lit(f" HTTP/1.1{CRLF * 2}")))
     metadata = _record([("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", _urn("page_id", "metadata")), *beside,
                         ("Content-Type", F.lit("application/warc-fields"))],
-                       F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF)))
+                       F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(CRLF)))
     (rows.select(F.explode(F.array(request, main, metadata)).alias("value"))
      .write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
 
@@ -84,44 +91,50 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower().decode(): value.strip().decode("utf-8", "replace") for name, value in pairs}
 
 
-def records(data: memoryview | bytes):
-    """(fields, block) of each record in uncompressed WARC data."""
-    at, start = 0, re.compile(rb"WARC/\d")
-    while found := start.search(data, at):
-        end = data.index(b"\r\n\r\n", found.start())
-        fields = _fields(bytes(data[found.start():end]))
-        at = end + 4 + int(fields["content-length"])
-        yield fields, data[end + 4:at]
+def records(stream):
+    """(fields, block) of each record in a stream of uncompressed WARC data, read one at a time."""
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            fields = _fields(line + b"".join(takewhile(bytes.strip, iter(stream.readline, b""))))
+            yield fields, stream.read(int(fields["content-length"]))
 
 
-def read_records(spark: SparkSession, path: str, with_blocks: bool = True) -> DataFrame:
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string()] * 6 + [pa.int64(), pa.binary()]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in RECORD_SCHEMA.split(", ")])
+
+
+def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
     """One row per record of the gzip-compressed or plain WARC files below ``path``.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload: of a
-    response as found in its block, of a revisit as its header fields say.  Files
-    are read whole; Spark deals them out by size, so a task holds about one partition of compressed data.
+    response as found in its block, of a revisit as its header fields say.
+    Without ``with_payloads`` the blocks of both are left out.  A task holds the
+    compressed files of about one partition, and unpacks them record by record.
     """
-    import gzip
-
     def run(batches):
         for batch in batches:
             for data in batch.column(0):
-                data, rows = data.as_py(), []
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                for fields, block in records(data):
+                stream, rows, held = io.BytesIO(data.as_py()), [], 0
+                if stream.getvalue()[:2] == b"\x1f\x8b":
+                    stream = gzip.GzipFile(fileobj=stream)
+                for fields, block in records(stream):
                     kind, digest, size = fields.get("warc-type"), fields.get("warc-payload-digest", ""), None
                     if kind in ("response", "revisit"):
                         head, _, payload = block.partition(b"\r\n\r\n")
                         size = int(_fields(head).get("content-length", len(payload)))
                         if kind == "response":
                             size, digest = len(payload), "sha256:" + hashlib.sha256(payload).hexdigest()
+                        block = block if with_payloads else None
                     rows.append((fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-refers-to"),
-                                 fields.get("warc-target-uri"), digest.removeprefix("sha256:") or None, size,
-                                 block if with_blocks else None))
-                types = [pa.string()] * 6 + [pa.int64(), pa.binary()]
-                for low in range(0, len(rows), 1000):
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows[low:low + 1000], strict=True), types, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in RECORD_SCHEMA.split(", ")])
+                                 fields.get("warc-target-uri"), digest.removeprefix("sha256:") or None, size, block))
+                    held += len(block or b"")
+                    if len(rows) == 1000 or held > 8_000_000:
+                        yield _batch(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield _batch(rows)
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(run, RECORD_SCHEMA)
@@ -130,16 +143,22 @@ def read_records(spark: SparkSession, path: str, with_blocks: bool = True) -> Da
 def captures(found: DataFrame) -> DataFrame:
     """One nested row per capture: the response or revisit with its request and metadata.
 
-    Records are joined through the id they are concurrent to.  A capture may
-    lack its request or metadata, which are null then; stray ones without a
-    response are left out.
+    Records are brought together by the id they are concurrent to, in one
+    grouping that keeps a single record of each kind.  A capture may lack its
+    request or metadata, which are null then; stray ones without a response are
+    left out.  Responses that share an id count as copies: there are as many
+    captures, all with the fields of the greatest.
     """
-    fields = F.struct("record_id", "target_uri", "block")
-    main = found.filter(F.col("record_type").isin("response", "revisit"))
+    is_main = F.col("record_type").isin("response", "revisit")
+    main = F.struct("record_type", "target_uri", "payload_digest", "payload_bytes", "refers_to", "block")
+
     def beside(kind):
-        return found.filter(F.col("record_type") == kind).select(F.col("concurrent_to").alias("record_id"), fields.alias(kind))
-    return (main.select("record_id", "record_type", "target_uri", "payload_digest", "payload_bytes", "refers_to", "block")
-            .join(beside("request"), "record_id", "left").join(beside("metadata"), "record_id", "left"))
+        return F.max(F.when(F.col("record_type") == kind, F.struct("record_id", "target_uri", "block"))).alias(kind)
+
+    joined = found.withColumn("capture", F.when(is_main, F.col("record_id")).otherwise(F.col("concurrent_to"))).groupBy("capture").agg(
+        F.max(F.when(is_main, main)).alias("main"), beside("request"), beside("metadata"), F.count_if(is_main).cast("int").alias("copies"))
+    return joined.select("*", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select(
+        F.col("capture").alias("record_id"), "main.*", "request", "metadata")
 
 
 def page_of(record_id: Column | str) -> Column:
