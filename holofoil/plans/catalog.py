@@ -15,7 +15,8 @@ from holofoil.functions.text import attribute, product_key
 from holofoil.operators import catalog as cat
 from holofoil.operators.dedup import earliest_per_key
 from holofoil.operators.ingest import updated_catalog
-from holofoil.operators.prices import first_live_rows, live_first_prices as first_prices_of
+from holofoil.operators.name_index import find_terms, name_pieces
+from holofoil.operators.prices import attach_price, first_live_rows, live_first_prices as first_prices_of
 from holofoil.operators.ranking import row_number_by
 from holofoil.operators.search import find_in_group, search, select_groups
 from holofoil.plans.common import (
@@ -195,6 +196,28 @@ def search_by_set(spark: SparkSession, root: str, set_filter: str = "sv", term:
     return search(select_groups(groups, set_filter), refreshed_catalog(spark, root), first_prices(spark, root), term)
 
 
+def find_printings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Other products whose name contains a watched item's name, with today's price of both.
+
+    All items are looked up at once, in an index of the catalog's names that is
+    stored in the folder ``target`` (default: a new one).
+    """
+    named = refreshed_catalog(spark, root).join(read_table(spark, root, "card_groups").select("group_id"), "group_id", "left_semi")
+    index = write_table(name_pieces(named).sortWithinPartitions("piece"),
+                        f"{target or fresh_work_dir(spark, 'catalog')}/name_pieces")
+    prices = first_prices(spark, root)
+    items = read_table(spark, root, "watchlist").select(
+        F.col("product_id").alias("item_product_id"), F.col("finish").alias("item_finish"), F.col("name").alias("item_name"),
+        F.lower("name").alias("term"), F.col("group_id").alias("item_group_id"))
+    priced_items = items.join(prices.select(
+        F.col("group_id").alias("item_group_id"), F.col("product_id").alias("item_product_id"),
+        F.col("market_price").alias("item_market_price")), ["item_group_id", "item_product_id"], "left")
+    found = priced_items.join(find_terms(items, named, index), "term").filter("product_id <> item_product_id")
+    return found.join(attach_price(named, prices), "product_id").select(
+        "item_product_id", "item_finish", "item_name", "product_id", "name", "set_name", "number", "market_price",
+        "item_market_price", (F.col("item_market_price") - F.col("market_price")).alias("saving"))
+
+
 def _named_group(spark, root, set_name):
     return read_table(spark, root, "card_groups").filter(F.col("name") == F.lit(set_name)).select("group_id")
 
@@ -394,6 +417,16 @@ FROM found JOIN places USING (group_id) JOIN newest_pos USING (product_id)"""
 
 SEARCH_BY_SET_SQL = _search_sql("SELECT group_id, name FROM card_groups WHERE contains(lower(name), 'sv')", "ex")
 
+FIND_PRINTINGS_SQL = f"""WITH {REFRESHED_CATALOG_SQL}, {LIVE_FIRST_SQL},
+named AS (SELECT r.product_id, r.group_id, r.name, g.name AS set_name, r.number
+          FROM refreshed r JOIN card_groups g ON g.group_id = r.group_id)
+SELECT w.product_id AS item_product_id, w.finish AS item_finish, w.name AS item_name, p.product_id, p.name, p.set_name,
+       p.number, l.market_price, i.market_price AS item_market_price, i.market_price - l.market_price AS saving
+FROM watchlist w
+JOIN named p ON w.name <> '' AND contains(lower(p.name), lower(w.name)) AND p.product_id <> w.product_id
+LEFT JOIN live_first l ON l.group_id = p.group_id AND l.product_id = p.product_id
+LEFT JOIN live_first i ON i.group_id = w.group_id AND i.product_id = w.product_id"""
+
 FIND_PRODUCTS_SQL = f"""WITH {NEWEST_LISTING_SQL}
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY fetched_at, pos, product_id) AS INT) AS rank, product_id, name FROM (
   SELECT * FROM newest
