@@ -3,8 +3,12 @@
 Every vector is described by its nearest reference points (pivots), in order.
 Vectors with almost the same direction share most of them, so an inverted list
 per pair of pivots brings together exactly the vectors that share at least two.
-The number of shared pivots is counted for each candidate pair, and pairs that
-share enough are verified by their cosine in double precision.
+Pairs that share enough are verified by their cosine in double precision.
+
+A large group of near copies would make a pair of every two of them.  So the
+vectors of crowded lists are gathered first: those within half the threshold
+angle of one center form a ball and are all linked to each other.  Balls are then
+compared by their centers, and single members only where that leaves it open.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,6 +28,10 @@ from holofoil.llm.common import connected_components, materialize
 
 # Bounds the pivots that every task holds, and the sample they come from.
 MOST_PIVOTS = 4096
+# Lists with more vectors than this are gathered into balls before pairs are made.
+CROWDED = 32
+# Angles closer than this to a limit, in radians, are left to the exact comparison.
+EDGE = 1e-6
 
 
 def usable(vector: str):
@@ -36,11 +44,11 @@ def fit_pivots(vectors: DataFrame, pivots: int, apart: float = 0.8) -> dict[tupl
     """Up to ``pivots`` unit vectors for each label and length.
 
     They are picked from a sample of ``4 * pivots`` vectors per label, drawn by
-    a hash of the id, and lie at cosines below ``apart`` from each other:
+    a hash of the vector, and lie at cosines below ``apart`` from each other:
     pivots close together would come in a random order.  Labels are classes,
     few by nature, so the sample stays small.
     """
-    first = Window.partitionBy("label", "dim").orderBy(F.xxhash64("id"), "id")
+    first = Window.partitionBy("label", "dim").orderBy(F.xxhash64("vector"), "id")
     rows = vectors.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= 4 * pivots).collect()
     sample: dict = {}
     for row in rows:
@@ -106,26 +114,77 @@ def pivot_count(vectors: DataFrame) -> int:
     return min(math.isqrt(16 * largest), MOST_PIVOTS)
 
 
-def embedding_links(vectors: DataFrame, threshold: float, pivots: int | None = None, nearest: int = 6,
-                    shared: int = 2) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct vectors of one label with cosine >= ``threshold``.
+def angle(u: str, v: str) -> Column:
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine(u, v))))
+
+
+def gather(vectors: DataFrame, lists: DataFrame, most_apart: float) -> DataFrame:
+    """Add ``ball``, the id of a center at most ``most_apart`` away, and ``apart``, the angle to it.
 
-    ``vectors`` holds id, label, dim and vector.  The inverted lists are keyed
-    by ``shared`` pivots at once, so two vectors meet when their count of
-    shared pivots among the ``nearest`` reaches ``shared``.  A pair that meets
-    in several lists is taken from the first only.  ``pivots`` defaults to
-    ``pivot_count``.
+    Every crowded list proposes its first vector, in the order of a hash, as a center.
+    Of the centers near enough, and itself, a vector takes the first in that order, so
+    that the copies in different lists agree on few centers.
+    """
+    order = F.struct(F.xxhash64("id").alias("hash"), F.col("id"))
+    key = ["label", "dim", "list"]
+    first = lists.groupBy(*key).agg(F.count("*").alias("n"), F.min(order).alias("first")).filter(F.col("n") > CROWDED).drop("n")
+    tried = lists.join(first, key).filter(F.col("first") < order).select("id", F.col("first.id").alias("ball")).distinct()
+    near = (tried.join(vectors.select("id", F.col("vector").alias("u")), "id")
+            .join(vectors.select(F.col("id").alias("ball"), F.col("vector").alias("v")), "ball")
+            .withColumn("apart", angle("u", "v")).filter(F.col("apart") <= most_apart)
+            .groupBy("id").agg(F.min(F.struct(F.xxhash64("ball"), "ball", "apart")).alias("taken")))
+    return vectors.join(near, "id", "left").select(
+        *vectors.columns, F.coalesce("taken.ball", "id").alias("ball"), F.coalesce("taken.apart", F.lit(0.0)).alias("apart"))
+
+
+def linked_vectors(vectors: DataFrame, threshold: float, pivots: int | None = None, nearest: int = 6, shared: int = 2) -> DataFrame:
+    """Count the links of distinct vectors and find their groups.
+
+    ``vectors`` holds id (unique), label, dim, vector, size (equal rows that it stands for)
+    and value.  The inverted lists are keyed by ``shared`` pivots at once, so two vectors
+    meet when their count of shared pivots among the ``nearest`` reaches ``shared``.
+    ``pivots`` defaults to ``pivot_count``.  Returns id, ``links`` (other rows at a cosine of
+    ``threshold`` or more) and ``component`` (smallest value reachable).
     """
     pivots = pivots or pivot_count(vectors)
+    limit = math.acos(threshold)
     keys = [F.array(*[F.col("near")[i] for i in choice]) for choice in combinations(range(nearest), shared)]
-    lists = materialize(describe(vectors, fit_pivots(vectors, pivots), nearest)).withColumn("list", F.explode(F.array(*keys)))
-    x, y = lists.alias("x"), lists.alias("y")
-    meet = (F.col("x.label") == F.col("y.label")) & (F.col("x.dim") == F.col("y.dim")) & (F.col("x.list") == F.col("y.list"))
-    first = F.slice(F.array_intersect("x.near", "y.near"), 1, shared) == F.col("x.list")
-    pairs = x.join(y, meet & (F.col("x.id") < F.col("y.id")) & first).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    left = vectors.select(F.col("id").alias("a"), F.col("vector").alias("u"))
-    right = vectors.select(F.col("id").alias("b"), F.col("vector").alias("v"))
-    return pairs.join(left, "a").join(right, "b").filter(cosine("u", "v") >= threshold).select("a", "b")
+    lists = (materialize(describe(vectors, fit_pivots(vectors, pivots), nearest))
+             .select("id", "label", "dim", F.explode(F.array(*keys)).alias("list")))
+    members = materialize(gather(vectors, lists, limit / 2 - EDGE))
+    balls = materialize(members.groupBy("ball").agg(F.max("apart").alias("radius"), F.sum("size").alias("size"), F.min("value").alias("value"))
+                        .join(vectors.select(F.col("id").alias("ball"), "vector"), "ball"))
+
+    listed = lists.join(members.select("id", "ball"), "id").select("label", "dim", "list", "ball").distinct()
+    meet = (listed.withColumnRenamed("ball", "a").join(listed.withColumnRenamed("ball", "b"), ["label", "dim", "list"])
+            .filter("a < b").select("a", "b").distinct())
+    x = balls.select(F.col("ball").alias("a"), F.col("vector").alias("u"), F.col("radius").alias("ru"), F.col("size").alias("size_a"))
+    y = balls.select(F.col("ball").alias("b"), F.col("vector").alias("v"), F.col("radius").alias("rv"), F.col("size").alias("size_b"))
+    reach = F.col("ru") + F.col("rv")
+    close = materialize(meet.join(x, "a").join(y, "b").withColumn("angle", angle("u", "v"))
+                        .filter(F.col("angle") - reach <= limit + EDGE)
+                        .select("a", "b", "size_a", "size_b", (F.col("angle") + reach <= limit - EDGE).alias("whole")))
+
+    # Whole balls are linked, or else single members of both are compared.
+    whole = close.filter("whole")
+    x = members.select(F.col("ball").alias("a"), F.col("id").alias("id_a"), F.col("vector").alias("u"), F.col("size").alias("n_a"))
+    y = members.select(F.col("ball").alias("b"), F.col("id").alias("id_b"), F.col("vector").alias("v"), F.col("size").alias("n_b"))
+    single = materialize(close.filter("NOT whole").select("a", "b").join(x, "a").join(y, "b")
+                         .filter(cosine("u", "v") >= threshold).select("a", "b", "id_a", "id_b", "n_a", "n_b"))
+    of_ball = _both_ways(whole, ("a", "size_b"), ("b", "size_a"), "ball", "ball_links")
+    of_member = _both_ways(single, ("id_a", "n_b"), ("id_b", "n_a"), "id", "member_links")
+    links = whole.select("a", "b").unionByName(single.select("a", "b").distinct())
+    groups = connected_components(balls.select(F.col("ball").alias("node"), "value"), links).withColumnRenamed("node", "ball")
+    counted = balls.select("ball", F.col("size").alias("in_ball")).join(of_ball, "ball", "left").join(groups, "ball")
+    total = F.col("in_ball") - 1 + F.coalesce("ball_links", F.lit(0)) + F.coalesce("member_links", F.lit(0))
+    return (members.select("id", "ball").join(counted, "ball").join(of_member, "id", "left")
+            .select("id", total.alias("links"), "component"))
+
+
+def _both_ways(pairs: DataFrame, left: tuple[str, str], right: tuple[str, str], key: str, total: str) -> DataFrame:
+    """Sum what each end of the pairs is linked to."""
+    ends = F.explode(F.array(*[F.struct(F.col(end).alias(key), F.col(size).alias("n")) for end, size in (left, right)]))
+    return pairs.select(ends.alias("end")).groupBy(f"end.{key}").agg(F.sum("end.n").alias(total))
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, id_column: str = "vec_id",
@@ -138,22 +197,21 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, id_column:
     as linked.  Returns ``id_column``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (whether
     the vector is that smallest one).  ``index`` sets the options of
-    ``embedding_links``.
+    ``linked_vectors``.
+
+    Every row counts as a vector of its own, also where several share an id.  Rows
+    without id are linked like others; a group without any id has a null
+    ``component_id``, and all of it is kept.
     """
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
                              F.col(vector_column).alias("vector"))
     good = F.col("label").isNotNull() & usable("vector")
-    classes = materialize(rows.filter(good).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-                          .withColumn("dim", F.size("vector")))
-    links = materialize(embedding_links(classes, threshold, **index))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = (both.join(classes.select(F.col("id").alias("b"), "size"), "b")
-            .groupBy(F.col("a").alias("node")).agg(F.sum("size").alias("near")))
-    groups = connected_components(classes.select(F.col("id").alias("node"), F.col("id").alias("value")), links)
-    found = materialize(classes.withColumnRenamed("id", "node").join(groups, "node").join(near, "node", "left")
-                        .select("label", "vector", "component", (F.col("size") - 1 + F.coalesce("near", F.lit(0))).alias("links")))
+    classes = materialize(rows.filter(good).groupBy("label", "vector").agg(F.min("id").alias("value"), F.count("*").alias("size"))
+                          .withColumns({"dim": F.size("vector"), "id": F.monotonically_increasing_id()}))
+    found = materialize(linked_vectors(classes, threshold, **index).join(classes.select("id", "label", "vector"), "id").drop("id")
+                        .withColumn("found", F.lit(True)))
     # Rows that take no part get a null vector here, which joins with nothing.
     out = rows.withColumn("vector", F.when(good, F.col("vector"))).join(found, ["label", "vector"], "left")
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("found"), F.col("component")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                      component.alias("component_id"), (component == F.col("id")).alias("kept"))
+                      component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

@@ -8,8 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from holofoil.llm import simhash
-from holofoil.llm.embedding_dedup import embedding_groups
+from holofoil.llm import embedding_dedup, simhash
 from holofoil.llm.topk_search import top_inner_products
 
 
@@ -75,17 +74,39 @@ def vectors(spark):
     return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
 
 
-def test_embedding_groups(spark):
+@pytest.mark.parametrize("crowded", [1, 32])
+def test_embedding_groups(spark, monkeypatch, crowded):
+    monkeypatch.setattr(embedding_dedup, "CROWDED", crowded)
     rows, table = vectors(spark)
     usable = [(i, np.array(v, float), g) for i, v, g in rows if g is not None and v and None not in v and np.isfinite(v).all() and any(v)]
     linked = [(a, b) for a, u, g in usable for b, v, h in usable if a < b and g == h and len(u) == len(v)
               and u @ v / np.linalg.norm(u) / np.linalg.norm(v) >= 0.98]
     want = components([r[0] for r in rows], linked)
-    got = {r["vec_id"]: r for r in embedding_groups(table).collect()}
+    got = {r["vec_id"]: r for r in embedding_dedup.embedding_groups(table).collect()}
     assert {i: r["component_id"] for i, r in got.items()} == want
     assert {i: r["n_links"] for i, r in got.items()} == {i: sum(i in pair for pair in linked) for i in want}
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
-    assert embedding_groups(table.limit(0)).collect() == []
+    assert embedding_dedup.embedding_groups(table.limit(0)).collect() == []
+
+
+def test_a_large_group_of_near_copies_makes_few_pairs(spark):
+    rng = np.random.default_rng(5)
+    center = rng.normal(size=16)
+    # Copies at many distances: some pairs lie beyond the threshold.
+    points = np.vstack([center + rng.normal(size=(500, 16)) * rng.uniform(0, 0.12, size=(500, 1)), rng.normal(size=(100, 16))])
+    table = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.embedding_groups(table).collect()}
+    assert sum(got.values()) >= 0.99 * (near.sum() - len(points)) and all(n <= near[i].sum() - 1 for i, n in got.items())
+
+
+def test_repeated_and_missing_vector_ids(spark):
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, a, 1), (1, b, 1), (2, a, 1), (1, a, 1), (None, b, 1), (None, [0.0, 0.0, 1.0], 1), (None, None, 1)]
+    found = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (1, 1, 1, True), (None, 1, 1, False), (None, 0, None, True), (None, 0, None, True)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
 
 
 def test_exact_top_products(spark):
