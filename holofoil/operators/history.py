@@ -76,8 +76,3 @@ def build_history(archive: DataFrame, first_date=None, as_of=None, keep_order: b
     if as_of is not None:
         archive = archive.filter(F.col("archive_date") <= _date_lit(as_of))
     return dedup_history(normalize_archive(archive), keep_order=keep_order)
-
-
-def history_dates(history: DataFrame) -> DataFrame:
-    """The distinct stored dates."""
-    return history.select("date").distinct()

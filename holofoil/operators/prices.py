@@ -43,6 +43,12 @@ def live_first_prices(live: DataFrame) -> DataFrame:
     )
 
 
+def finish_prices(live: DataFrame) -> DataFrame:
+    """The first listing of every product in each finish: group_id, product_id, finish and its prices."""
+    listed = live.filter(F.col("product_id").isNotNull()).withColumn("finish", F.coalesce("sub_type_name", F.lit("")))
+    return earliest_per_key(listed, ["group_id", "product_id", "finish"], ["pos"], ["market_price", "low_price", "direct_low_price"])
+
+
 def attach_price(products: DataFrame, first_prices: DataFrame, how: str = "left") -> DataFrame:
     """Join each product to its first live price on (group_id, product_id).
 

@@ -94,7 +94,7 @@ def run_import(
     products_path = f"{warehouse_dir}/products"
     unfinished, catalog_due = open_steps(spark, warehouse_dir)
     stopped = catalog_due
-    stored = warehouse.scan_history(spark, history_path).filter(~F.col("date").isin(sorted(unfinished)) if unfinished else F.lit(True))
+    stored = warehouse.dates_table(spark, [day for day in warehouse.stored_dates(spark, history_path) if day not in unfinished])
     pending = {r["date"] for r in ing.pending_dates(stored, as_of, first_date, backfill=backfill).collect()}
     days = sorted(pending | {day for day in unfinished if day <= as_of})
     # Stage the de-duplicated batch once; the publishing steps, the counts

@@ -50,17 +50,29 @@ def movers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Data
     return mv.movers(history, products, dates=_dates(spark, root, as_of)).select(*mv.MOVER_COLUMNS)
 
 
-def movers_from_warehouse(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+def stored_movers(spark: SparkSession, warehouse_dir: str, params: mv.MoverParams = mv.MoverParams()) -> DataFrame:
+    """Ranked movers over the history and products table that imports keep in ``warehouse_dir``.
+
+    The stored dates come from folder names and reach the scan as literals, so only the
+    files of the two compared dates are opened.
+    """
+    path = f"{warehouse_dir}/history"
+    dates = mv.ComparisonDates(warehouse.dates_table(spark, warehouse.stored_dates(spark, path)))
+    products = warehouse.scan_products(spark, f"{warehouse_dir}/products")
+    return mv.movers(warehouse.scan_history(spark, path), products, params, dates).select(*mv.MOVER_COLUMNS)
+
+
+def movers_from_warehouse(spark: SparkSession, root: str, as_of: dt.date | None = None, buckets: int = 2) -> DataFrame:
     """Default movers over the stored history and products table, which an import writes first.
 
-    The two compared dates reach the stored history as literals, so only their
-    partitions are read.
+    The history is stored in ``buckets`` of product and finish, so that comparing two dates
+    moves no rows.
     """
     archive, feed, groups = (read_table(spark, root, t) for t in ("price_archive", "product_feed", "card_groups"))
-    stored = run_import(spark, archive, feed, groups, fresh_work_dir(spark, "warehouse"),
-                        as_of or last_archive_date(spark, root))
-    history = warehouse.scan_history(spark, stored.history_path)
-    return mv.movers(history, warehouse.scan_products(spark, stored.products_path)).select(*mv.MOVER_COLUMNS)
+    folder = fresh_work_dir(spark, "warehouse")
+    warehouse.bucket_history(spark, f"{folder}/history", buckets)
+    run_import(spark, archive, feed, groups, folder, as_of or last_archive_date(spark, root))
+    return stored_movers(spark, folder)
 
 
 def price_change_pairs(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holofoil.operators import lists
 from holofoil.operators.history import build_history
 from holofoil.operators.ingest import archive_rows_of
+from holofoil.operators.prices import finish_prices
 from holofoil.operators.ranking import row_number_by
 from holofoil.operators.snapshots import log_changes, merge_snapshots
 from holofoil.plans.catalog import market_batch_keys
@@ -24,16 +25,17 @@ from holofoil.sources.versions import publish, read_current
 logger = logging.getLogger(__name__)
 
 
-def tracked_batch(tracked: DataFrame, first: DataFrame, as_of: dt.date) -> DataFrame:
-    """Today's rows for tracked items: their saved identity with the first live price.
+def tracked_batch(tracked: DataFrame, prices: DataFrame, as_of: dt.date, match_finish: bool = False) -> DataFrame:
+    """Today's rows for tracked items: their saved identity with the live price.
 
     The live listing is matched on (group_id, product_id) whatever its
-    finish; the logged finish stays the saved one.  Items without a live
+    finish; the logged finish stays the saved one.  With ``match_finish`` it must
+    have the saved finish too, and ``prices`` one row for each.  Items without a live
     listing or without a group drop out.
     """
-    live = first.select("group_id", "product_id", "market_price", "low_price")
+    key = ["group_id", "product_id", *(["finish"] if match_finish else [])]
     items = tracked.filter(F.col("group_id").isNotNull()).drop("market_price", "low_price", "source")
-    return items.join(live, ["group_id", "product_id"]).withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
+    return items.join(prices.select(*key, "market_price", "low_price"), key).withColumn("date", F.lit(as_of)).select(*SNAPSHOT_COLUMNS)
 
 
 def publish_snapshots(landed: DataFrame, batch: DataFrame, target: str) -> DataFrame:
@@ -50,13 +52,17 @@ def publish_snapshots(landed: DataFrame, batch: DataFrame, target: str) -> DataF
     return publish(merged, f"{target}/log") if rows else merged
 
 
-def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+def snapshot_tracked(spark: SparkSession, root: str, as_of: dt.date | None = None, target: str | None = None,
+                     match_finish: bool = False) -> DataFrame:
     """Log the live price of every tracked item in the log that ``target`` holds (default: a new folder).
 
-    ``as_of`` is the day to log them for, by default the day the live feed was fetched.
+    ``as_of`` is the day to log them for, by default the day the live feed was fetched.  An item
+    gets the price of its product's first listing, or with ``match_finish`` of the first one in
+    the saved finish; items that are not on sale in that finish are then not logged.
     """
+    prices = finish_prices(read_table(spark, root, "live_prices")) if match_finish else first_prices(spark, root)
     tracked = lists.tracked_items(read_table(spark, root, "watchlist"), read_table(spark, root, "inventory"))
-    batch = tracked_batch(tracked, first_prices(spark, root), as_of or live_day(spark, root))
+    batch = tracked_batch(tracked, prices, as_of or live_day(spark, root), match_finish)
     return publish_snapshots(read_table(spark, root, "snapshot_log"), batch,
                              target or fresh_work_dir(spark, "tracked-log"))
 

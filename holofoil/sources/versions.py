@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(found)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``."""
+    found, store = _store(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(found) if f.isDirectory()] if store.exists(found) else []
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Names of all complete versions, oldest first."""
     folder, store = _store(spark, f"{path}/{POINTERS}")

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sql_comparison import data_dir
-from holofoil.functions import era, money, product_type, signed_money, signed_percent
+from holofoil.functions import era, grouped_int, money, product_type, signed_money, signed_percent
 from holofoil.functions.classify import ALL_ERAS, ALL_TYPES
 from holofoil.operators import movers as mv
 from holofoil.operators.history import dedup_history, normalize_archive
@@ -121,6 +121,8 @@ def test_formatting(spark):
     got = [tuple(r) for r in df.select(money("x"), signed_money("x"), signed_percent("x")).collect()]
     assert got == [("$1,234.50", "+$1,234.50", "+1234.50%"), ("$-5.00", "-$5.00", "-5.00%"),
                    ("$0.00", "+$0.00", "+0.00%"), ("$2.67", "+$2.67", "+2.67%"), ("—", "—", "—")]
+    counts = spark.createDataFrame([(0,), (1234567,), (None,)], "n long").select(grouped_int("n")).collect()
+    assert [r[0] for r in counts] == ["0", "1,234,567", None]
 
 
 def test_feed_order(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sql_comparison import data_dir
 from holofoil.operators.history import build_history
+from holofoil.operators.prices import finish_prices, live_first_prices
 from holofoil.plans import ingest, snapshots
 from holofoil.plans.portfolio import upsert_inventory, upsert_watchlist
 from holofoil.sources import warehouse
@@ -50,6 +51,26 @@ def test_logs_keep_earlier_days(spark, scratch_dir):
     assert counts[days[0]] == counts[days[1]] > 0 and sum(counts.values()) == before + 2 * counts[days[0]]
 
 
+def test_prices_of_the_saved_finish(spark, scratch_dir):
+    live = spark.createDataFrame([(1, 7, 0, None, 1.0), (1, 7, 2, "Foil", 3.0), (1, 7, 1, "Foil", 2.0), (1, 8, 3, "Normal", 4.0), (1, None, 4, "Foil", 5.0)],
+                                 "group_id long, product_id long, pos int, sub_type_name string, market_price double")
+    live = live.withColumns({"low_price": F.lit(0.5), "direct_low_price": F.lit(None).cast("double")})
+    items = spark.createDataFrame([("a", 1, 7, "Foil"), ("b", 1, 7, ""), ("c", 1, 8, "Foil"), ("d", None, 7, "Foil")],
+                                  "product_key string, group_id long, product_id long, finish string")
+    items = items.withColumns({c: F.lit("x") for c in ("name", "set_name", "number", "rarity")})
+    logged = {}
+    for match in (False, True):
+        prices = finish_prices(live) if match else live_first_prices(live)
+        logged[match] = {r["product_key"]: r["market_price"] for r in snapshots.tracked_batch(items, prices, dt.date(2025, 4, 2), match).collect()}
+    assert logged == {False: {"a": 1.0, "b": 1.0, "c": 4.0}, True: {"a": 2.0, "b": 1.0}}
+    # Every item on sale in its finish is on sale at all, so the stricter log holds some of the same items.
+    root, day = data_dir("sf0.001"), dt.date(2025, 4, 2)
+    loose, strict = (snapshots.snapshot_tracked(spark, root, day, f"{scratch_dir}/{match}", match).filter(F.col("date") == F.lit(day))
+                     for match in (False, True))
+    keys = ["product_key", "finish"]
+    assert strict.count() > 0 and strict.select(*keys).subtract(loose.select(*keys)).isEmpty()
+
+
 @pytest.mark.parametrize("stopped_write", ["second history step", "catalog"])
 def test_a_stopped_import_is_finished_by_the_next(spark, scratch_dir, monkeypatch, stopped_write):
     root, last = data_dir("sf0.001"), dt.date(2024, 2, 20)
