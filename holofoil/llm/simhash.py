@@ -23,7 +23,7 @@ from holofoil.llm.common import connected_components, materialize, small_batches
 SEED = 42
 # Texts are hashed in pieces of about this many bytes, which bounds memory for very long ones.
 PIECE_BYTES = 1 << 20
-# Variants shared by more distinct fingerprints than this are resolved bit by bit instead of pair by pair.
+# Variants shared by more distinct fingerprints than this are resolved through neighbouring values instead of pair by pair.
 CROWDED = 64
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 
@@ -93,13 +93,25 @@ def _variants(prints: DataFrame, masks: list[int]) -> DataFrame:
     return slots.select(F.xxhash64("mask", F.col("fp").bitwiseAND(F.col("mask"))).alias("part"), "fp")
 
 
+def _neighbours(prints: DataFrame, radius: int) -> DataFrame:
+    """Rows (part, fp): every 64-bit value at most ``radius`` bits away from the fingerprint."""
+    flips = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
+    table = F.array(*[F.lit(_signed(f)) for f in flips])
+    return prints.select("fp", F.explode(table).alias("flip")).select(F.col("fp").bitwiseXOR(F.col("flip")).alias("part"), "fp")
+
+
 def _close(max_bits: int) -> Column:
     return F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_bits
 
 
 def _pairs(variants: DataFrame, max_bits: int) -> DataFrame:
+    """Close pairs that share a key.
+
+    Size estimates ignore how many rows an exploded array makes, so a side that looks small
+    could be broadcast whole.  The hint keeps both sides distributed.
+    """
     on = (F.col("x.part") == F.col("y.part")) & (F.col("x.fp") < F.col("y.fp"))
-    return (variants.alias("x").join(variants.alias("y"), on & _close(max_bits))
+    return (variants.alias("x").join(variants.alias("y").hint("merge"), on & _close(max_bits))
             .select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b")))
 
 
@@ -109,8 +121,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` holds distinct values in column ``fp``.  A variant shared by two
     fingerprints is settled from its smallest and largest member alone.  One
     shared by up to CROWDED joins its members.  The members of a more crowded
-    one emit themselves with every choice of ``max_bits`` bits deleted: at most
-    2 ** max_bits distinct fingerprints share such a value, so no group is large.
+    one emit every value within half of ``max_bits`` bits: two fingerprints are
+    close when such a value lies between them, and few distinct ones surround
+    the same value (65 for two bits), so no group is large.
     """
     variants = _variants(prints, _masks(max_bits))
     shared = materialize(variants.groupBy("part")
@@ -120,12 +133,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     links = shared.filter("n = 2").filter(apart <= max_bits).select(F.col("low").alias("a"), F.col("high").alias("b"))
     largest = shared.agg(F.max("n")).first()[0] or 0
     if largest > 2:
-        members = materialize(variants.join(shared.filter("n > 2").select("part", "n"), "part"))
+        members = materialize(variants.join(shared.filter("n > 2").select("part", "n").hint("merge"), "part"))
         links = links.unionByName(_pairs(members.filter(F.col("n") <= CROWDED), max_bits))
     if largest > CROWDED:
         crowd = members.filter(F.col("n") > CROWDED).select("fp").distinct()
-        gone = [((1 << 64) - 1) & ~sum(1 << b for b in bits) for bits in combinations(range(64), max_bits)]
-        links = links.unionByName(_pairs(_variants(crowd, gone), max_bits))
+        links = links.unionByName(_pairs(_neighbours(crowd, (max_bits + 1) // 2), max_bits))
     return links.distinct()
 
 

@@ -120,3 +120,19 @@ def test_exact_top_products(spark):
         scores = sorted((-int(usable[query] @ v), i) for i, v in usable.items() if i != query and len(v) == len(usable[query]))[:5]
         assert sorted(got.get(query, [])) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert top_inner_products(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_links_of_a_crowd_stay_distributed(spark, monkeypatch, capsys):
+    monkeypatch.setattr(simhash, "CROWDED", 4)
+    prints = spark.createDataFrame([(1 << b,) for b in range(40)], "fp long")
+    links = simhash.link_fingerprints(prints, 2)
+    assert len(links.collect()) == 40 * 39 // 2
+    links.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_links_of_a_crowd_at_an_odd_distance(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 2)
+    prints = [(1 << n) - 1 for n in range(12)]
+    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp long"), 3)
+    assert {tuple(r) for r in links.collect()} == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3}
