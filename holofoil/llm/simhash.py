@@ -125,7 +125,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     close when such a value lies between them, and few distinct ones surround
     the same value (65 for two bits), so no group is large.
     """
-    variants = _variants(prints, _masks(max_bits))
+    # Fingerprints are small and may lie in a few partitions, but each makes dozens of variants.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(prints.select("fp").repartition(parts, "fp"), _masks(max_bits))
     shared = materialize(variants.groupBy("part")
                          .agg(F.count("*").alias("n"), F.min("fp").alias("low"), F.max("fp").alias("high"))
                          .filter("n > 1"))
