@@ -27,7 +27,7 @@ from holofoil.operators.history import (
     is_numeric_folder,
     normalize_archive,
 )
-
+from holofoil.sources.warehouse import deal_history
 
 def high_water_mark(history: DataFrame) -> Column:
     """Latest stored date as a scalar column; null when nothing is stored."""
@@ -78,13 +78,14 @@ def merge_history(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Upsert normalized archive rows into stored history rows of the same dates.
 
     Both sides carry (landed_at, pos); the latest wins whatever the order in
-    which batches arrive, so reloading a batch changes nothing.
+    which batches arrive, so reloading a batch changes nothing.  The rows are dealt in the
+    stored layout first, so they move once for both the merge and the write.
     """
     cols = ["date", "product_id", "group_id", "finish", "market_price", "low_price", "direct_low_price",
             "landed_at", "pos"]
     touched = batch_rows.select("date").distinct()
     existing = stored.join(F.broadcast(touched), "date", "left_semi").select(*cols)
-    return dedup_history(existing.unionByName(batch_rows.select(*cols)), keep_order=True)
+    return dedup_history(deal_history(existing.unionByName(batch_rows.select(*cols))), keep_order=True)
 
 
 def catalog_additions(feed: DataFrame, groups: DataFrame, products: DataFrame, new_history: DataFrame,

@@ -92,8 +92,18 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(table)
 
 
-def write_history(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Replace the stored dates present in ``df``; other dates stay as they are."""
+def deal_history(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition history rows by date and product, as they are stored."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "date", "product_id")
+
+
+def write_history(df: DataFrame, path: str, partitions: int | None = None, dealt: bool = False) -> None:
+    """Replace the stored dates present in ``df``; other dates stay as they are.
+
+    Rows that are ``dealt`` already (by :func:`deal_history`, or read from files written here)
+    are written by the tasks that hold them.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [f.name for f in STORED_HISTORY.fields]
@@ -107,9 +117,9 @@ def write_history(df: DataFrame, path: str, partitions: int | None = None) -> No
         bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets))
         df.select(*cols).repartition(n, "date", bucket).write.insertInto(table, overwrite=True)
         return
+    rows = df.select(*cols)
     (
-        df.select(*cols)
-        .repartitionByRange(n, "date", "product_id")
+        (rows if dealt else deal_history(rows, n))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -45,7 +45,7 @@ def stream_documents(spark: SparkSession, folder: str, landings: DataFrame, ware
         if mark is not None:
             rows = rows.filter(F.col("date") > F.lit(mark))
         warehouse.write_history(merge_document_history(warehouse.scan_history(session, history_path), rows), staging)
-        warehouse.write_history(warehouse.scan_history(session, staging), history_path)
+        warehouse.write_history(warehouse.scan_history(session, staging), history_path, dealt=True)
 
     run_stream(reader.load(f"{folder}/{ARCHIVED_PRICES[0]}/{category}/{ARCHIVED_PRICES[1]}"), upsert, checkpoint_dir)
     if not backfill:

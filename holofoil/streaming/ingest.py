@@ -90,8 +90,8 @@ def ingest_stream(spark: SparkSession, source_dir: str, warehouse_dir: str, chec
             rows = rows.filter(F.col("date") > F.lit(mark))
         merged = merge_history(warehouse.scan_history(session, history_path), rows)
         staged = f"{warehouse_dir}/staging/history-{batch_id}-{uuid.uuid4().hex[:12]}"
-        warehouse.write_history(merged, staged)
-        warehouse.write_history(warehouse.scan_history(session, staged), history_path)
+        warehouse.write_history(merged, staged, dealt=True)
+        warehouse.write_history(warehouse.scan_history(session, staged), history_path, dealt=True)
 
     run_stream(file_stream(spark, source_dir, PRICE_ARCHIVE, file_glob, max_files_per_trigger), upsert, checkpoint_dir)
     if not backfill:

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from holofoil.operators.history import normalize_archive
+from holofoil.operators.ingest import merge_history
 from holofoil.plans.common import history_groups
 from holofoil.schemas import PRICE_ARCHIVE
+from holofoil.sources.warehouse import STORED_HISTORY
 
 DAYS = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
 
@@ -36,3 +39,11 @@ def test_groups_of_the_history_are_found_without_sorting_the_archive(spark, scra
         assert "SortMergeJoin" not in plan(history_groups(spark, scratch_dir), capsys)
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_merged_history_moves_once(spark, capsys):
+    rows = normalize_archive(archive(spark, [(0, "1", 7, "N", 1), (0, "2", 7, "N", 2), (1, "2", 8, "N", 1)]))
+    merged = merge_history(spark.createDataFrame([], STORED_HISTORY), rows)
+    assert sorted((r["date"], r["product_id"], r["group_id"]) for r in merged.collect()) == [(DAYS[0], 7, 2), (DAYS[1], 8, 2)]
+    moves = plan(merged, capsys).split("== Initial Plan ==")[0]
+    assert "rangepartitioning(date" in moves and "finish" not in "".join(x for x in moves.splitlines() if "Exchange hashpartitioning" in x)
