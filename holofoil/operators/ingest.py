@@ -29,6 +29,10 @@ from holofoil.operators.history import (
 )
 from holofoil.sources.warehouse import deal_history
 
+# Rows that one task scans are counted in so many partitions.
+PARTS_PER_SCAN_TASK = 16
+
+
 def high_water_mark(history: DataFrame) -> Column:
     """Latest stored date as a scalar column; null when nothing is stored."""
     return history.select(F.max("date")).scalar()
@@ -66,9 +70,14 @@ def counted_history(archive: DataFrame) -> DataFrame:
 
 
 def load_counts(archive: DataFrame) -> DataFrame:
-    """Valid rows per archive date before de-duplication, and distinct keys among them."""
-    rows = normalize_archive(archive)
-    per_key = rows.groupBy("date", "product_id", "finish").agg(F.count(F.lit(1)).alias("n"))
+    """Valid rows per archive date before de-duplication, and distinct keys among them.
+
+    Counting holds the keys of a whole partition in memory.  The number of partitions
+    therefore follows that of the archive's scan, which grows with its files.
+    """
+    rows = normalize_archive(archive).select(*HISTORY_KEY)
+    parts = PARTS_PER_SCAN_TASK * rows.rdd.getNumPartitions()
+    per_key = rows.repartition(parts, *HISTORY_KEY).groupBy("date", "product_id", "finish").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy(F.col("date").alias("archive_date")).agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("keys")
     )

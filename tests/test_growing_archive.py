@@ -3,7 +3,7 @@
 import datetime as dt
 
 from holofoil.operators.history import normalize_archive
-from holofoil.operators.ingest import merge_history
+from holofoil.operators.ingest import load_counts, merge_history
 from holofoil.plans.common import history_groups
 from holofoil.schemas import PRICE_ARCHIVE
 from holofoil.sources.warehouse import STORED_HISTORY
@@ -41,6 +41,13 @@ def test_groups_of_the_history_are_found_without_sorting_the_archive(spark, scra
         spark.conf.set(threshold, before)
 
 
+def test_load_counts_use_more_partitions_for_a_larger_archive(spark, capsys):
+    rows = archive(spark, [(0, "1", 7, "N", 1), (0, "1", 7, "N", 2), (0, "1", 7, None, 1), (1, "2", 7, "N", 1)])
+    counts = [load_counts(rows.repartition(n)) for n in (2, 20)]
+    assert all(sorted(map(tuple, c.collect())) == [(DAYS[0], 3, 2), (DAYS[1], 1, 1)] for c in counts)
+    assert "finish#" in plan(counts[1], capsys) and ", 320)" in plan(counts[1], capsys) and ", 32)" in plan(counts[0], capsys)
+
+
 def test_merged_history_moves_once(spark, capsys):
     rows = normalize_archive(archive(spark, [(0, "1", 7, "N", 1), (0, "2", 7, "N", 2), (1, "2", 8, "N", 1)]))
     merged = merge_history(spark.createDataFrame([], STORED_HISTORY), rows)
