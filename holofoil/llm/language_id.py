@@ -136,7 +136,7 @@ class LanguageModel:
         for text, n in zip(texts, pieces, strict=True):
             grid[start:start + len(text)] = text
             start += n * STRETCH
-        steps = np.ascontiguousarray(grid.reshape(-1, STRETCH).T).astype(np.int32)
+        steps = np.ascontiguousarray(grid.reshape(-1, STRETCH).T)
         owner = np.repeat(np.arange(len(texts)), pieces)
         counts = np.zeros((len(texts), len(self.parsers)))
         for column, parser in enumerate(self.parsers):
@@ -206,7 +206,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     def run(batches):
         known = LanguageModel(**shared.value)
-        for batch in small_batches(batches, text_column, 16_000_000):
+        # Parsing takes several times the memory of its texts, and a worker keeps what it once took.
+        for batch in small_batches(batches, text_column, 2_000_000):
             found = known.predict(pc.fill_null(batch.column(position), "").to_pylist())
             columns = [pa.array(values, kind) for values, (_, kind) in zip(found, added, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept, *dict(added)])

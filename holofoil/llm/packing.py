@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
 
     def run(batches):
         encoder, seen, part = WordEncoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in small_batches(batches, "text", 4_000_000 if with_ids else 32_000_000):
+        for batch in small_batches(batches, "text", 1_000_000 if with_ids else 32_000_000):
             rows = []
             tokens = encoder.encode(pc.fill_null(batch.column(1), ""))
             for doc, found in zip(batch.column(0).to_pylist(), tokens, strict=True):
@@ -73,7 +73,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_column: str = "text"
 
     def run(batches):
         encoder = WordEncoder(tokenizer)
-        for batch in small_batches(batches, text_column, 4_000_000):
+        for batch in small_batches(batches, text_column, 1_000_000):
             found = encoder.encode(pc.fill_null(batch.column(names.index(text_column)), ""))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(ids) + 1 for ids in found], pa.int64())], names)
 

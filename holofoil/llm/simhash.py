@@ -66,7 +66,7 @@ def fingerprint(text: str | None, words: int) -> int:
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
     """One row (id, fp) per document; ``fp`` holds the 64 bits as a signed long."""
     def run(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1_000_000):
             prints = np.array([fingerprint(t, words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fp"])
 
