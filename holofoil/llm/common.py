@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holofoil.session import fresh_work_dir, materialize
 
-__all__ = ["connected_components", "crc_bucket", "materialize", "small_batches", "stored"]
+__all__ = ["connected_components", "crc_bucket", "materialize", "releasing", "small_batches", "stored"]
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -45,6 +46,22 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8
         yield batch.slice(start)
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for ``mapInArrow``, followed by a return of its free memory to the system.
+
+    Spark keeps idle Python workers, and these would hold on to what a task's models and
+    texts once took while later stages need it.
+    """
+    def run_and_release(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        system = ctypes.CDLL(None)
+        if hasattr(system, "malloc_trim"):  # GNU systems only; others have no such call.
+            system.malloc_trim(0)
+
+    return run_and_release
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The smallest ``value`` reachable from every node, as ``component``.
 

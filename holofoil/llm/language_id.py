@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from holofoil.llm.common import small_batches
+from holofoil.llm.common import releasing, small_batches
 
 UNKNOWN = "und"
 # Codes of bytes: nothing (after a text's end), a run of non-letters, a byte that no learned text has.
@@ -215,7 +215,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     rows = docs.drop(*dict(added))
     schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("phrase_letters", DoubleType())])
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
 
 
 def in_fold(column: str, folds: int, fold: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, ShortType, StructField, StructType
 
-from holofoil.llm.common import materialize, small_batches, stored
+from holofoil.llm.common import materialize, releasing, small_batches, stored
 from holofoil.llm.word_tokens import WordEncoder, vocabulary_size
 
 
@@ -57,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, schema + f", ids array<{'smallint' if small else 'int'}>" * with_ids)
+    return rows.mapInArrow(releasing(run), schema + f", ids array<{'smallint' if small else 'int'}>" * with_ids)
 
 
 def whole_ids(pieces: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_column: str = "text"
             found = encoder.encode(pc.fill_null(batch.column(names.index(text_column)), ""))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(ids) + 1 for ids in found], pa.int64())], names)
 
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField("n_tokens", LongType())]))
+    return rows.mapInArrow(releasing(run), StructType([*rows.schema, StructField("n_tokens", LongType())]))
 
 
 def fullest(room: int, counts: np.ndarray) -> dict[int, int]:

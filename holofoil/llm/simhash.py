@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holofoil.llm.common import connected_components, materialize, small_batches
+from holofoil.llm.common import connected_components, materialize, releasing, small_batches
 
 SEED = 42
 # Texts are hashed in pieces of about this many bytes, which bounds memory for very long ones.
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, words: int)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fp"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "id long, fp long")
+    return rows.mapInArrow(releasing(run), "id long, fp long")
 
 
 def _masks(max_bits: int) -> list[int]:
